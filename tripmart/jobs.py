@@ -206,3 +206,23 @@ def orphan_code_values(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def location_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.location_key_conflicts(_star(spark, source_dir))
+
+
+# Raw-delivery quality.
+
+def duplicate_trip_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tripmart.plans.quality import duplicate_trip_groups as groups
+    return groups(trips(spark, source_dir))
+
+
+def resent_trip_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tripmart.plans.quality import resent_trip_overlap as overlap
+    return overlap(trips(spark, source_dir), read_trip_file(spark, f"{source_dir}/{LATE_TRIPS}"))
+
+
+def raw_trip_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tripmart.plans.quality import raw_trip_schema_check as check
+    return check(spark, {
+        "trip_records": read_trip_file(spark, f"{source_dir}/{TRIPS}"),
+        "late_trip_records": read_trip_file(spark, f"{source_dir}/{LATE_TRIPS}"),
+    })
