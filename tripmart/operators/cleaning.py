@@ -13,14 +13,19 @@ from tripmart.operators.period import Period
 
 
 def positive(df: DataFrame, column: str) -> Column:
-    """``column > 0`` where NULL fails and, for floating columns, NaN fails too.
-
-    Spark orders NaN above every number, so a plain ``> 0`` would keep it.
-    """
+    """``column > 0``, where NaN fails for floating columns (Spark orders NaN above
+    every number, so a plain ``> 0`` would keep it). NULL yields NULL, which a
+    filter drops; see :func:`passes` where a definite boolean is needed."""
     c = F.col(column)
     cond = c > 0
     if isinstance(df.schema[column].dataType, (T.DoubleType, T.FloatType)):
         cond = cond & ~F.isnan(c)
+    return cond
+
+
+def passes(cond: Column) -> Column:
+    """A rule outcome with NULL read as failure (for reporting, not filtering:
+    wrapping a filter this way would hide it from Parquet pushdown)."""
     return F.coalesce(cond, F.lit(False))
 
 
@@ -34,11 +39,10 @@ def filter_positive(df: DataFrame, *columns: str) -> DataFrame:
 def within_period(pickup: Column, dropoff: Column, period: Period) -> Column:
     """The asymmetric month window: trips may start on the last day of the
     previous month, must end after the month starts and no later than the first
-    instant of the next month. NULL times fail."""
+    instant of the next month. NULL times yield NULL, which a filter drops."""
     lower, upper = ntz_literal(period.lower_bound), ntz_literal(period.upper_bound)
     start = ntz_literal(period.start_instant)
-    cond = (pickup >= lower) & (pickup < upper) & (dropoff > start) & (dropoff <= upper)
-    return F.coalesce(cond, F.lit(False))
+    return (pickup >= lower) & (pickup < upper) & (dropoff > start) & (dropoff <= upper)
 
 
 def filter_period(df: DataFrame, period: Period, pickup: str = "pickup_datetime",

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.cleaning import (
-    fill_and_recode, fill_when_row_matches, load_time, null_tokens, positive,
+    fill_and_recode, fill_when_row_matches, load_time, null_tokens, passes, positive,
     stamp_load_time, within_period)
 from tripmart.operators.columns import normalize_columns
 from tripmart.operators.period import Period, detect_period, detect_period_frame
@@ -52,7 +52,8 @@ def reporting_period(raw_normalized: DataFrame) -> Period:
 
 
 def keep_rules(df: DataFrame, period: Period) -> list[tuple[str, Column]]:
-    """The keep rules in the order they are applied, each TRUE when a row passes."""
+    """The keep rules in the order they are applied, each TRUE when a row passes
+    (NULL when an input is NULL, which a filter drops)."""
     return [
         ("fare", positive(df, "fare_amount")),
         ("passengers", positive(df, "passenger_count")),
@@ -89,8 +90,9 @@ def trip_rejects(raw: DataFrame, period: Period | None = None) -> DataFrame:
     period = period or reporting_period(normalized)
     reason = None
     for name, cond in keep_rules(normalized, period):
-        reason = (F.when(~cond, F.lit(name)) if reason is None
-                  else reason.when(~cond, F.lit(name)))
+        failed = ~passes(cond)
+        reason = (F.when(failed, F.lit(name)) if reason is None
+                  else reason.when(failed, F.lit(name)))
     return (normalized.withColumn("reject_reason", reason)
             .where(F.col("reject_reason").isNotNull()))
 
@@ -99,7 +101,7 @@ def cleaning_rule_counts(raw: DataFrame, period: Period | None = None) -> DataFr
     """How many raw rows each rule drops (counted independently) or changes, in one pass."""
     normalized = normalize_trips(raw)
     period = period or reporting_period(normalized)
-    rules = dict(keep_rules(normalized, period))
+    rules = {name: passes(cond) for name, cond in keep_rules(normalized, period)}
     kept = rules["fare"] & rules["passengers"] & rules["period"]
     rate, vendor, pay = F.col("rate_code_id"), F.col("vendor_id"), F.col("payment_type_id")
     counts = [
