@@ -36,8 +36,8 @@ QUANTILE_ACCURACY = 10_000
 def with_pickup_calendar(star: Star, *attributes: str) -> DataFrame:
     """The fact with calendar attributes of its pickup second (left join: trips
     whose pickup second is missing keep NULL attributes)."""
-    cal = star.time_dim.select(F.col("time_id").alias("pickup_time_id"), *attributes)
-    return star.trips_fact.join(bounded_broadcast(cal), "pickup_time_id", "left")
+    cal = star.lookup("time_dim", F.col("time_id").alias("pickup_time_id"), *attributes)
+    return star.trips_fact.join(cal, "pickup_time_id", "left")
 
 
 def _pickup_dates(star: Star) -> DataFrame:
@@ -115,7 +115,7 @@ def payment_type_share(star: Star) -> DataFrame:
     """Trips and share of trips per payment description; only trips whose code is
     in the payment list count, and unused descriptions are absent."""
     per_code = _counts_by(star.trips_fact, "payment_type_id")
-    joined = per_code.join(bounded_broadcast(star.payment_type_dim), "payment_type_id", "inner")
+    joined = per_code.join(star.lookup("payment_type_dim"), "payment_type_id", "inner")
     per_desc = joined.groupBy("payment_description").agg(F.sum("_n").alias("total_trips"))
     total = F.sum("total_trips").over(Window.partitionBy())
     return (per_desc.select(
@@ -146,7 +146,7 @@ def top_borough_routes(star: Star) -> DataFrame:
     counts its trips twice, as a relational join would.
     """
     pairs = _zone_pairs(star)
-    zones = bounded_broadcast(star.location_dim.select("location_id", "borough"))
+    zones = star.lookup("location_dim", "location_id", "borough")
     pu = zones.select(F.col("location_id").alias("_pu"), F.col("borough").alias("pickup_location"))
     do = zones.select(F.col("location_id").alias("_do"), F.col("borough").alias("dropoff_location"))
     routes = (pairs.join(pu, pairs["pickup_location_id"] == pu["_pu"], "left")
@@ -171,7 +171,7 @@ def rate_code_revenue(star: Star) -> DataFrame:
     """Trips and mean revenue per rate description (NULL for unknown codes), highest mean first."""
     per_code = star.trips_fact.groupBy("rate_code_id").agg(
         F.count("*").alias("_n"), _revenue_cents().alias("_rev"))
-    joined = per_code.join(bounded_broadcast(star.rate_code_dim), "rate_code_id", "left")
+    joined = per_code.join(star.lookup("rate_code_dim"), "rate_code_id", "left")
     per_desc = joined.groupBy("rate_code_description").agg(
         F.sum("_n").alias("_n"), F.sum("_rev").alias("_rev"))
     return (per_desc.select(
@@ -237,7 +237,7 @@ def daily_payment_mix(star: Star) -> DataFrame:
     """Per pickup date, trips and share of the day's trips per payment description
     (only trips whose code is in the payment list count)."""
     per_code = _counts_by(_pickup_dates(star), "trip_date", "payment_type_id")
-    joined = per_code.join(bounded_broadcast(star.payment_type_dim), "payment_type_id", "inner")
+    joined = per_code.join(star.lookup("payment_type_dim"), "payment_type_id", "inner")
     per_desc = joined.groupBy("trip_date", "payment_description").agg(F.sum("_n").alias("_n"))
     day_total = F.sum("_n").over(Window.partitionBy("trip_date"))
     return (per_desc.select(
@@ -251,8 +251,9 @@ def vendor_daily_revenue(star: Star) -> DataFrame:
     vendor's name (NULL for codes missing from the vendor list)."""
     per_vendor = (_pickup_dates(star).groupBy("trip_date", "vendor_id")
                   .agg(F.count("*").alias("_n"), _revenue_cents().alias("_rev")))
-    names = bounded_broadcast(star.vendor_dim.groupBy("vendor_id")
-                              .agg(F.min("vendor_name").alias("vendor_name")))
+    names = bounded_broadcast(
+        star.vendor_dim.groupBy("vendor_id").agg(F.min("vendor_name").alias("vendor_name")),
+        rows=(star.row_counts or {}).get("vendor_dim"))
     return (per_vendor.join(names, "vendor_id", "left").select(
         "trip_date", "vendor_id", "vendor_name", F.col("_n").cast("long").alias("total_trips"),
         hundredths_to_decimal(F.col("_rev")).alias("total_revenue"),

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import dataclasses
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from tripmart.operators.lookups import bounded_broadcast
 from tripmart.schemas import WAREHOUSE_SCHEMAS
 from tripmart.sources.tables import read_table, write_table
 
@@ -18,18 +19,31 @@ class Star:
     rate_code_dim: DataFrame
     payment_type_dim: DataFrame
     trips_fact: DataFrame
+    # Row counts of the written tables, when known, so size checks need no new job.
+    row_counts: dict[str, int] | None = None
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in WAREHOUSE_SCHEMAS}
 
+    def lookup(self, name: str, *cols: str | Column) -> DataFrame:
+        """Columns of a dimension, marked for broadcast when its row count is within bound."""
+        df = getattr(self, name)
+        df = df.select(*cols) if cols else df
+        return bounded_broadcast(df, rows=(self.row_counts or {}).get(name))
+
+    def counted(self) -> "Star":
+        """The same tables with their row counts recorded (cheap on written Parquet)."""
+        return dataclasses.replace(self, row_counts={n: df.count() for n, df in self.tables().items()})
+
     @classmethod
     def read(cls, spark: SparkSession, root: str) -> "Star":
         """Read a warehouse written by :meth:`write` (or any folder of the six tables)."""
-        return cls(**{name: read_table(spark, f"{root}/{name}") for name in WAREHOUSE_SCHEMAS})
+        return cls(**{name: read_table(spark, f"{root}/{name}") for name in WAREHOUSE_SCHEMAS}).counted()
 
     def write(self, root: str) -> "Star":
         """Write the six tables under ``root`` and return them read back."""
-        return Star(**{name: write_table(df, f"{root}/{name}") for name, df in self.tables().items()})
+        return Star(**{name: write_table(df, f"{root}/{name}")
+                       for name, df in self.tables().items()}).counted()
 
     def register_views(self) -> None:
         """Expose the six tables to SQL as temporary views under their own names."""

@@ -62,7 +62,7 @@ def build_star(spark: SparkSession, raw_trips: DataFrame, raw_zones: DataFrame,
         rate_code_dim=write_table(dims.rate_code_dim(spark), f"{out}/rate_code_dim"),
         payment_type_dim=write_table(dims.payment_type_dim(spark), f"{out}/payment_type_dim"),
         trips_fact=write_table(trips_fact(staged, time_dim, location_dim), f"{out}/trips_fact"),
-    )
+    ).counted()
     return WarehouseBuild(root, period, staged, zones, star)
 
 
@@ -96,8 +96,7 @@ def warehouse_build(spark: SparkSession, raw_trips: DataFrame, raw_zones: DataFr
     whatever was published before untouched.
     """
     build = build_star(spark, raw_trips, raw_zones, root, period, stamp)
-    tables = build.star.tables()
-    counts = {name: df.count() for name, df in tables.items()}
+    counts = build.star.row_counts
     violations = {r["table_name"]: r["violations"] for r in violations_per_table(build.star).collect()}
     rows = [(name, counts[name], int(violations.get(name, 0) or 0)) for name in WAREHOUSE_SCHEMAS]
     if database and all(v == 0 for _, _, v in rows):

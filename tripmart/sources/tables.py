@@ -20,3 +20,15 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over the cluster's cores when its scan yields fewer partitions.
+
+    A month delivered as one file with a single row group scans as one task,
+    and every later stage over the written result would inherit that. Large
+    inputs already scan as many tasks and are left alone, so no shuffle is
+    added where the scan is parallel.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
