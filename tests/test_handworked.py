@@ -47,12 +47,13 @@ def d(text):
 
 def test_period_and_staging(build):
     assert build.period.start == dt.date(2024, 1, 1)
-    staged = build.staged_trips.collect()
-    assert len(staged) == 6
-    recoded = staged[1]
+    staged = {(r.pickup_datetime, r.dropoff_datetime): r for r in build.staged_trips.collect()}
+    assert build.staged_trips.count() == 6 and len(staged) == 5
+    recoded = staged[(dt.datetime(2024, 1, 15, 8, 0), dt.datetime(2024, 1, 15, 8, 1, 59))]
     assert (recoded.vendor_id, recoded.rate_code_id, recoded.payment_type_id) == (2, 1, 5)
-    assert (staged[2].rate_code_id, staged[2].store_and_fwd_flag) == (1, "N")
-    assert {r.load_datetime for r in staged} == {STAMP}
+    filled = staged[(dt.datetime(2023, 12, 31, 23, 50), dt.datetime(2024, 1, 1, 0, 5))]
+    assert (filled.rate_code_id, filled.store_and_fwd_flag) == (1, "N")
+    assert {r.load_datetime for r in staged.values()} == {STAMP}
 
 
 def test_time_dim_and_fact_keys(build):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -28,7 +29,12 @@ def spread(df: DataFrame) -> DataFrame:
     A month delivered as one file with a single row group scans as one task,
     and every later stage over the written result would inherit that. Large
     inputs already scan as many tasks and are left alone, so no shuffle is
-    added where the scan is parallel.
+    added where the scan is parallel. Rows keep their order: they are range
+    partitioned on their position in the scan, so written files, read in name
+    order, list rows as the input did.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    ordered = df.withColumn("_order", F.monotonically_increasing_id())
+    return ordered.repartitionByRange(cores, "_order").sortWithinPartitions("_order").drop("_order")
