@@ -65,3 +65,22 @@ def whole_minutes(seconds: Column) -> Column:
     """
     s = seconds.cast("long")
     return ((s - s % 60) / 60).cast("long")
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def wall_clock_instant(ts: Column) -> Column:
+    """The instant whose UTC wall clock equals ``ts`` (whole seconds).
+
+    Event-time features of Structured Streaming (watermarks) need zoned
+    timestamps; going through epoch seconds keeps the session time zone and its
+    daylight-saving rules out of the conversion.
+    """
+    return F.timestamp_seconds(F.timestamp_diff("SECOND", _epoch(), ts))
+
+
+def instant_wall_clock(instant: Column) -> Column:
+    """Inverse of :func:`wall_clock_instant`: the UTC wall clock of an instant."""
+    return F.timestamp_add("SECOND", F.unix_seconds(instant), _epoch())

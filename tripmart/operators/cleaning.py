@@ -96,9 +96,11 @@ def load_time(zone: str = "America/Sao_Paulo", at: dt.datetime | None = None) ->
     return now.replace(microsecond=0)
 
 
-def stamp_load_time(df: DataFrame, stamp: dt.datetime, column: str = "load_datetime") -> DataFrame:
-    """Add one load timestamp, equal on every row."""
-    return df.withColumn(column, ntz_literal(stamp))
+def stamp_load_time(df: DataFrame, stamp: dt.datetime | Column,
+                    column: str = "load_datetime") -> DataFrame:
+    """Add one load timestamp, equal on every row (or a column, such as the
+    micro-batch time of a stream)."""
+    return df.withColumn(column, stamp if isinstance(stamp, Column) else ntz_literal(stamp))
 
 
 def ntz_literal(value: dt.datetime) -> Column:

@@ -18,14 +18,15 @@ def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def align_to_layout(df: DataFrame, schema: T.StructType, lower_names: bool = True) -> DataFrame:
+def align_to_layout(df: DataFrame, schema: T.StructType, lower_names: bool = True,
+                    extra: list[Column] | None = None) -> DataFrame:
     """Match ``df``'s columns to ``schema`` by name ignoring case and cast to its types.
 
     Columns the file lacks become NULL; columns the layout does not know are
     dropped. A value that cannot be represented in the target type (for example
     a fractional passenger count read as a whole number) becomes NULL rather
     than failing the load. Output names are the schema's, lower-cased when
-    ``lower_names`` is set.
+    ``lower_names`` is set; ``extra`` columns are appended as given.
     """
     by_lower = {c.lower(): c for c in df.columns}
     cols: list[Column] = []
@@ -38,4 +39,4 @@ def align_to_layout(df: DataFrame, schema: T.StructType, lower_names: bool = Tru
             cols.append(F.col(f"`{found}`").alias(out))
         else:
             cols.append(F.col(f"`{found}`").try_cast(f.dataType).alias(out))
-    return df.select(cols)
+    return df.select(cols + (extra or []))

@@ -61,7 +61,7 @@ def keep_rules(df: DataFrame, period: Period) -> list[tuple[str, Column]]:
     ]
 
 
-def clean_trips(normalized: DataFrame, period: Period, stamp: dt.datetime) -> DataFrame:
+def clean_trips(normalized: DataFrame, period: Period, stamp: dt.datetime | Column) -> DataFrame:
     """Apply the keep rules, fills, recodes and load stamp to normalized raw trips."""
     kept = normalized
     for _, cond in keep_rules(normalized, period):

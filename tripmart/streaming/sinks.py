@@ -1,0 +1,79 @@
+"""Restart-safe sinks for micro-batches written with ``foreachBatch``.
+
+A micro-batch may run again after a failure, with the same batch id and the
+same input. Every write here is keyed by that id, so a rerun replaces only its
+own output, and a small commit log lets a rerun of an already completed batch
+skip the write altogether (downstream streams never see it twice).
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+COMMITS = "_commits"
+
+
+def batch_committed(spark: SparkSession, table: str, batch_id: int) -> bool:
+    try:
+        log = spark.read.parquet(f"{table}/{COMMITS}")
+    except AnalysisException:
+        return False
+    return log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+
+def record_commit(spark: SparkSession, table: str, batch_id: int, rows: int) -> None:
+    (spark.createDataFrame([(batch_id, rows)], "batch_id long, rows long")
+     .write.mode("append").parquet(f"{table}/{COMMITS}"))
+
+
+def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
+    """Write one micro-batch as partition ``batch_id=<id>`` of ``table``, once."""
+    spark = df.sparkSession
+    if batch_committed(spark, table, batch_id):
+        return
+    df.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+    rows = spark.read.parquet(f"{table}/batch_id={batch_id}").count()
+    record_commit(spark, table, batch_id, rows)
+
+
+def read_batches(spark: SparkSession, table: str) -> DataFrame:
+    """All committed micro-batches of a table written by :func:`write_batch`."""
+    data = spark.read.option("basePath", table).parquet(f"{table}/batch_id=*")
+    done = spark.read.parquet(f"{table}/{COMMITS}").select("batch_id").distinct()
+    return data.join(F.broadcast(done), "batch_id", "left_semi").drop("batch_id")
+
+
+def upsert_snapshot(updates: DataFrame, table: str, batch_id: int, keys: list[str]) -> None:
+    """Merge the updated rows of an ``update``-mode aggregate into a snapshot table.
+
+    Each batch writes a complete new snapshot, ``version=<batch id>``: the previous
+    snapshot without the updated keys, plus the updated rows. Readers take the
+    highest version, so a reader never sees a half-merged table and a rerun of
+    a batch rewrites only its own version.
+    """
+    spark = updates.sparkSession
+    previous = latest_snapshot(spark, table, before=batch_id)
+    if previous is None:
+        merged = updates
+    else:
+        updated_keys = updates.select(*keys)
+        cond = [previous[k].eqNullSafe(updated_keys[k]) for k in keys]
+        merged = previous.join(updated_keys, cond, "left_anti").unionByName(updates)
+    merged.write.mode("overwrite").parquet(f"{table}/version={batch_id}")
+
+
+def latest_snapshot(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
+    """The newest snapshot of ``table`` (optionally older than version ``before``)."""
+    try:
+        all_versions = spark.read.option("basePath", table).parquet(f"{table}/version=*")
+    except AnalysisException:
+        return None
+    versions = all_versions.select("version").distinct()
+    if before is not None:
+        versions = versions.where(F.col("version") < before)
+    newest = versions.agg(F.max("version")).first()[0]
+    if newest is None:
+        return None
+    return all_versions.where(F.col("version") == newest).drop("version")
