@@ -226,3 +226,75 @@ def raw_trip_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
         "trip_records": read_trip_file(spark, f"{source_dir}/{TRIPS}"),
         "late_trip_records": read_trip_file(spark, f"{source_dir}/{LATE_TRIPS}"),
     })
+
+
+# Incremental loads of a later delivery.
+
+_appends: dict[tuple[str, str], tuple[str, object]] = {}
+
+
+def _appended(spark: SparkSession, source_dir: str):
+    """A fresh warehouse built from the month's file, with the later file applied twice
+    (the second application is a no-op)."""
+    from tripmart.plans.incremental import append_trip_file
+    key = (spark.sparkContext.applicationId, source_dir)
+    if key not in _appends:
+        root = new_run_dir(spark, "incremental")
+        build = build_star(spark, trips(spark, source_dir), zones(spark, source_dir), root)
+        warehouse_dir = f"{root}/warehouse"
+        result = None
+        for _ in range(2):
+            result = append_trip_file(spark, warehouse_dir, late_trips(spark, source_dir), LATE_TRIPS,
+                                      build.period, f"{root}/staging/appends/late_trip_records")
+        _appends[key] = (warehouse_dir, result)
+    return _appends[key]
+
+
+def incremental_fact_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tripmart.sources.tables import read_table
+    return read_table(spark, f"{_appended(spark, source_dir)[0]}/trips_fact")
+
+
+def time_dim_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tripmart.sources.tables import read_table
+    return read_table(spark, f"{_appended(spark, source_dir)[0]}/time_dim")
+
+
+# Publication to an external relational database.
+
+def jdbc_star_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the star into an in-process Derby database (no server is started);
+    point :func:`tripmart.sources.jdbc.export_star` at any JDBC URL instead."""
+    import uuid
+    from tripmart.sources.jdbc import export_star
+    url = f"jdbc:derby:memory:tripmart_{uuid.uuid4().hex[:8]};create=true"
+    return export_star(_star(spark, source_dir), url)
+
+
+# SQL over the published star.
+
+# A question asked in SQL text with chained common table expressions: revenue
+# per weekday, and each weekday's share of the month.
+EXAMPLE_WAREHOUSE_SQL = """
+WITH daily AS (
+    SELECT td.date AS trip_date, td.day_of_week, COUNT(tf.trip_id) AS trips,
+           SUM(tf.total_amount) AS revenue
+    FROM trips_fact tf
+    LEFT JOIN time_dim td ON tf.pickup_time_id = td.time_id
+    GROUP BY td.date, td.day_of_week
+),
+weekday AS (
+    SELECT day_of_week, SUM(trips) AS trips, CAST(SUM(revenue) AS DECIMAL(18, 2)) AS revenue
+    FROM daily
+    GROUP BY day_of_week
+)
+SELECT day_of_week, trips, revenue,
+       CAST(ROUND(100.0 * trips / SUM(trips) OVER (), 2) AS DECIMAL(18, 2)) AS share_of_trips
+FROM weekday
+ORDER BY revenue DESC
+"""
+
+
+def warehouse_sql_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tripmart.plans.warehouse import warehouse_sql
+    return warehouse_sql(_star(spark, source_dir), EXAMPLE_WAREHOUSE_SQL)
