@@ -298,3 +298,10 @@ ORDER BY revenue DESC
 def warehouse_sql_query(spark: SparkSession, source_dir: str) -> DataFrame:
     from tripmart.plans.warehouse import warehouse_sql
     return warehouse_sql(_star(spark, source_dir), EXAMPLE_WAREHOUSE_SQL)
+
+
+def fare_estimate_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train the fare model on the month's trips and score every trip."""
+    from tripmart.plans.fare_model import score_trips, train_fare_model
+    star = _star(spark, source_dir)
+    return score_trips(star, train_fare_model(star))
