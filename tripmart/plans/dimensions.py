@@ -42,7 +42,9 @@ def time_dim(staged: DataFrame) -> DataFrame:
     give each hour's first id and a row number inside the hour (at most 3,600
     rows) gives the rest, so no step sorts the whole dimension in one task.
     """
-    seconds = _hour_bucket(trip_seconds(staged))
+    # Counted per hour and numbered inside each hour: materialise the distinct
+    # seconds once (in the shared checkpoint folder) instead of twice.
+    seconds = _hour_bucket(trip_seconds(staged)).checkpoint()
     numbered = ids_by_bucket_order(seconds, "time_id", ["_d", "_h"], ["ts"])
     return _with_calendar(numbered)
 
@@ -62,7 +64,8 @@ def time_dim_upsert(existing: DataFrame, staged: DataFrame) -> DataFrame:
     known = existing.select(time_dim_seconds(existing).alias("ts"))
     new = trip_seconds(staged).join(known, "ts", "left_anti")
     start = existing.agg(F.coalesce(F.max("time_id") + 1, F.lit(0)).cast("long")).first()[0]
-    numbered = ids_by_bucket_order(_hour_bucket(new), "time_id", ["_d", "_h"], ["ts"], start=start)
+    numbered = ids_by_bucket_order(_hour_bucket(new).checkpoint(), "time_id", ["_d", "_h"], ["ts"],
+                                   start=start)
     return conform_schema(existing, TIME_DIM_SCHEMA).unionByName(_with_calendar(numbered))
 
 

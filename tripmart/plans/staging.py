@@ -20,7 +20,7 @@ from tripmart.operators.cleaning import (
 from tripmart.operators.columns import normalize_columns
 from tripmart.operators.period import Period, detect_period, detect_period_frame
 from tripmart.schemas import TRIP_RENAMES, ZONE_NA_TOKENS, ZONE_RENAMES
-from tripmart.sources.tables import spread, write_table
+from tripmart.sources.tables import records_per_file, write_table
 
 PICKUP, DROPOFF = "pickup_datetime", "dropoff_datetime"
 
@@ -80,7 +80,7 @@ def stage_trips(raw: DataFrame, staging_path: str | None = None, period: Period
     period = period or reporting_period(normalized)
     cleaned = clean_trips(normalized, period, stamp or load_time())
     if staging_path:
-        cleaned = write_table(spread(cleaned), staging_path)
+        cleaned = write_table(cleaned, staging_path, max_records_per_file=records_per_file(raw))
     return period, cleaned
 
 

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                max_records_per_file: int | None = None) -> DataFrame:
     """Write ``df`` as the table at ``path``, replacing that table, and return it read back.
 
     Later steps read the written files instead of recomputing the plan, so a
     lost executor only re-reads Parquet.
     """
     writer = df.write.mode("overwrite")
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", max_records_per_file)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -23,18 +25,18 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread ``df`` over the cluster's cores when its scan yields fewer partitions.
+def records_per_file(source: DataFrame) -> int | None:
+    """A file size (in rows) that spreads output over the cluster's cores when
+    ``source`` scans as fewer partitions than there are cores, else None.
 
-    A month delivered as one file with a single row group scans as one task,
-    and every later stage over the written result would inherit that. Large
-    inputs already scan as many tasks and are left alone, so no shuffle is
-    added where the scan is parallel. Rows keep their order: they are range
-    partitioned on their position in the scan, so written files, read in name
-    order, list rows as the input did.
+    A month delivered as one file with a single row group scans as one task;
+    writing its cleaned rows as one file would make every later stage over the
+    written table a single task too. Capping rows per file splits that one
+    task's output into ordered files (``-c000``, ``-c001``, ...), so rows keep
+    their input order and no shuffle is added. ``source``'s row count comes
+    from Parquet footers. Large inputs already scan as many tasks and get None.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    ordered = df.withColumn("_order", F.monotonically_increasing_id())
-    return ordered.repartitionByRange(cores, "_order").sortWithinPartitions("_order").drop("_order")
+    cores = source.sparkSession.sparkContext.defaultParallelism
+    if source.rdd.getNumPartitions() >= cores:
+        return None
+    return max(1, -(-source.count() // cores))
