@@ -39,3 +39,12 @@ def test_align_drifted_layout(spark):
     rows = aligned.collect()
     assert (rows[0].vendorid, rows[0].passenger_count, rows[0].ratecodeid) == (2, 1, 99)
     assert rows[1].passenger_count is None and rows[1].tolls_amount is None
+
+
+def test_duplicate_groups_compare_doubles_by_value(spark):
+    from tripmart.operators.duplicates import duplicate_groups
+    rows = [(1, 0.0, None), (1, -0.0, None), (2, float("nan"), "a"), (2, float("nan"), "a"),
+            (3, 1.5, "b"), (3, 1.5, "c"), (4, 2.0, "d")]
+    df = spark.createDataFrame(rows, "k int, x double, s string").repartition(3)
+    got = sorted((r.k, r.copies) for r in duplicate_groups(df).collect())
+    assert got == [(1, 2), (2, 2)]

@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripmart.operators.lookups import bounded_broadcast
 
@@ -16,18 +17,35 @@ MAX_BROADCAST_HASHES = 20_000_000
 def duplicate_groups(df: DataFrame, count_col: str = "copies") -> DataFrame:
     """One row per distinct whole row occurring at least twice, with its count.
 
-    Grouping treats NULLs as equal and compares doubles by value. Partial
-    aggregation folds repeats map-side, so even one row repeated across a third
-    of the table only reaches the shuffle once per task.
+    Equality treats NULLs as equal and compares doubles by value. Most rows are
+    unique, so grouping whole rows would shuffle the entire table. Instead a
+    64-bit hash of each row is counted first (a shuffle of 16 bytes a row, with
+    map-side combining, so one row repeated across a third of the table costs
+    one record per task); only rows whose hash occurs more than once are then
+    grouped exactly on all columns. Equal rows always share a hash, so nothing
+    is missed; hash collisions are removed by the exact grouping.
     """
     cols = df.columns
-    return (df.groupBy(*[F.col(f"`{c}`") for c in cols])
+    hashed = df.withColumn("_h", _row_hash(df))
+    repeated = (hashed.groupBy("_h").agg(F.count("*").alias("_n"))
+                .where(F.col("_n") > 1).select("_h"))
+    candidates = hashed.join(bounded_broadcast(repeated, MAX_BROADCAST_HASHES), "_h", "left_semi")
+    return (candidates.groupBy(*[F.col(f"`{c}`") for c in cols])
             .agg(F.count("*").alias(count_col))
             .where(F.col(count_col) > 1))
 
 
+def _hashable(df: DataFrame, name: str) -> F.Column:
+    """A column normalised so that values equal by value hash equally
+    (-0.0 and 0.0, and every NaN, are one value each for doubles)."""
+    c = F.col(f"`{name}`")
+    if isinstance(df.schema[name].dataType, (T.DoubleType, T.FloatType)):
+        return F.when(F.isnan(c), F.lit(float("nan"))).when(c == 0, F.lit(0.0)).otherwise(c)
+    return c
+
+
 def _row_hash(df: DataFrame) -> F.Column:
-    return F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    return F.xxhash64(*[_hashable(df, c) for c in df.columns if c != "_h"])
 
 
 def rows_found_in(probe: DataFrame, reference: DataFrame) -> DataFrame:
