@@ -305,3 +305,99 @@ def fare_estimate_model(spark: SparkSession, source_dir: str) -> DataFrame:
     from tripmart.plans.fare_model import score_trips, train_fare_model
     star = _star(spark, source_dir)
     return score_trips(star, train_fare_model(star))
+
+
+# Building blocks, each run over the month's raw or staged trips, for inspection.
+
+def scan_parquet(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw trip file as scanned."""
+    return trips(spark, source_dir)
+
+
+def normalize_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw trips with lower-cased, renamed columns."""
+    return stg.normalize_trips(trips(spark, source_dir))
+
+
+def coerce_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The later delivery aligned to the raw layout: names matched ignoring case, types cast."""
+    return late_trips(spark, source_dir)
+
+
+def filter_positive(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw trips with a positive fare and passenger count (NULL and NaN fail)."""
+    from tripmart.operators.cleaning import filter_positive as keep_positive
+    return keep_positive(stg.normalize_trips(trips(spark, source_dir)), "fare_amount", "passenger_count")
+
+
+def filter_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw trips inside the detected month's asymmetric window."""
+    from tripmart.operators.cleaning import filter_period as keep_period
+    normalized = stg.normalize_trips(trips(spark, source_dir))
+    return keep_period(normalized, stg.reporting_period(normalized))
+
+
+def fill_and_recode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw trips with NULL codes filled and sentinel codes recoded (no rows dropped)."""
+    from tripmart.operators.cleaning import fill_and_recode as fill
+    return fill(stg.normalize_trips(trips(spark, source_dir)), stg.TRIP_FILLS, stg.TRIP_RECODES)
+
+
+def stack_timestamps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every pickup and dropoff time of the raw file as one column, with its role."""
+    from pyspark.sql import functions as F
+    raw = stg.normalize_trips(trips(spark, source_dir))
+    return raw.select(F.posexplode(F.array("pickup_datetime", "dropoff_datetime")).alias("role", "ts"))
+
+
+def distinct_timestamps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct seconds of the cleaned trips' pickups and dropoffs."""
+    from tripmart.plans.dimensions import trip_seconds
+    return trip_seconds(stage_trips(spark, source_dir))
+
+
+def calendar_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar parts of every cleaned trip's pickup time."""
+    from pyspark.sql import functions as F
+    from tripmart.functions.calendar import calendar_columns
+    staged = stage_trips(spark, source_dir)
+    return staged.select("pickup_datetime", *calendar_columns(F.col("pickup_datetime")))
+
+
+def trip_duration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every cleaned trip's duration in seconds and in whole minutes (toward zero)."""
+    from pyspark.sql import functions as F
+    from tripmart.functions.calendar import seconds_between, whole_minutes
+    staged = stage_trips(spark, source_dir)
+    secs = seconds_between(F.col("pickup_datetime"), F.col("dropoff_datetime"))
+    return staged.select("pickup_datetime", "dropoff_datetime", secs.alias("duration_seconds"),
+                         whole_minutes(secs).alias("duration_minutes"))
+
+
+def dense_row_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The staged trips numbered 0..n-1 in file and row order."""
+    from tripmart.operators.keys import ids_by_file_position
+    return ids_by_file_position(stage_trips(spark, source_dir), "trip_id")
+
+
+def lookup_time_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged trips with the time ids of their pickup and dropoff seconds."""
+    from tripmart.plans.facts import attach_time_ids
+    build = warehouse(spark, source_dir)
+    return attach_time_ids(build.staged_trips, build.star.time_dim)
+
+
+def lookup_location_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged trips with their zone ids where the location dimension lists them, else NULL."""
+    from tripmart.operators.lookups import lookup_key
+    build = warehouse(spark, source_dir)
+    out = lookup_key(build.staged_trips, "pu_location_id", build.star.location_dim, "location_id",
+                     "pickup_location_id")
+    return lookup_key(out, "do_location_id", build.star.location_dim, "location_id", "dropoff_location_id")
+
+
+def sink_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows written per star table by the build."""
+    build = warehouse(spark, source_dir)
+    rows = [(name, build.star.row_counts[name]) for name in build.star.tables()]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")
