@@ -263,12 +263,30 @@ def time_dim_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 # Publication to an external relational database.
 
 def jdbc_star_export(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the star into an in-process Derby database (no server is started);
-    point :func:`tripmart.sources.jdbc.export_star` at any JDBC URL instead."""
+    """Load the star into an in-process Derby database (no server is started) and
+    report the rows each table received; point
+    :func:`tripmart.sources.jdbc.export_star` at any JDBC URL instead.
+
+    The in-process database lives in this JVM's memory, so it is dropped once
+    the row counts are taken (they are held by the returned DataFrame).
+    """
     import uuid
     from tripmart.sources.jdbc import export_star
-    url = f"jdbc:derby:memory:tripmart_{uuid.uuid4().hex[:8]};create=true"
-    return export_star(_star(spark, source_dir), url)
+    database = f"jdbc:derby:memory:tripmart_{uuid.uuid4().hex[:8]}"
+    try:
+        report = export_star(_star(spark, source_dir), f"{database};create=true")
+        return spark.createDataFrame(report.collect(), report.schema)
+    finally:
+        _drop_in_process_database(spark, database)
+
+
+def _drop_in_process_database(spark: SparkSession, database: str) -> None:
+    """Release an in-memory Derby database; Derby reports a successful drop as an error."""
+    from tripmart.sources.jdbc import PROBE_QUERY
+    try:
+        spark.read.format("jdbc").option("url", f"{database};drop=true").option("query", PROBE_QUERY).load()
+    except Exception:
+        pass
 
 
 # SQL over the published star.
