@@ -3,11 +3,9 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.helpers import HAND_ZONES, raw_trips, raw_zones, trip
 from tripmart.plans import checks
-from tripmart.plans.star import Star
 from tripmart.plans.warehouse import build_star, warehouse_build
 
 # Made-up zone list entries: a zone id listed twice with two spellings and a name

@@ -9,13 +9,27 @@ folder is reused, so running several questions over one month builds it once.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripmart.plans import analytics, checks
+from tripmart.functions.calendar import calendar_columns, seconds_between, whole_minutes
+from tripmart.operators import cleaning
+from tripmart.operators.keys import ids_by_file_position
+from tripmart.operators.lookups import lookup_key
+from tripmart.plans import analytics, checks, quality
 from tripmart.plans import staging as stg
-from tripmart.plans.warehouse import WarehouseBuild, build_star, publish_to_catalog, warehouse_build
+from tripmart.plans.dimensions import trip_seconds
+from tripmart.plans.facts import attach_time_ids
+from tripmart.plans.fare_model import score_trips, train_fare_model
+from tripmart.plans.incremental import append_trip_file
+from tripmart.plans.warehouse import (
+    WarehouseBuild, build_star, publish_to_catalog, warehouse_build, warehouse_sql)
 from tripmart.session import new_run_dir
+from tripmart.sources.jdbc import PROBE_QUERY, export_star
 from tripmart.sources.raw import read_trip_file, read_zone_file
+from tripmart.sources.tables import read_table, write_table
 
 TRIPS, LATE_TRIPS, ZONES = "trip_records.parquet", "late_trip_records.parquet", "zone_lookup.parquet"
 
@@ -85,7 +99,6 @@ def trip_cleaning_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rejected raw trips, written to a quarantine table beside the staging tables."""
     build = warehouse(spark, source_dir)
     rejects = stg.trip_rejects(trips(spark, source_dir), build.period)
-    from tripmart.sources.tables import write_table
     return write_table(rejects, f"{build.root}/staging/trip_rejects")
 
 
@@ -211,18 +224,16 @@ def location_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 # Raw-delivery quality.
 
 def duplicate_trip_groups(spark: SparkSession, source_dir: str) -> DataFrame:
-    from tripmart.plans.quality import duplicate_trip_groups as groups
-    return groups(trips(spark, source_dir))
+    return quality.duplicate_trip_groups(trips(spark, source_dir))
 
 
 def resent_trip_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
-    from tripmart.plans.quality import resent_trip_overlap as overlap
-    return overlap(trips(spark, source_dir), read_trip_file(spark, f"{source_dir}/{LATE_TRIPS}"))
+    return quality.resent_trip_overlap(trips(spark, source_dir),
+                                       read_trip_file(spark, f"{source_dir}/{LATE_TRIPS}"))
 
 
 def raw_trip_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    from tripmart.plans.quality import raw_trip_schema_check as check
-    return check(spark, {
+    return quality.raw_trip_schema_check(spark, {
         "trip_records": read_trip_file(spark, f"{source_dir}/{TRIPS}"),
         "late_trip_records": read_trip_file(spark, f"{source_dir}/{LATE_TRIPS}"),
     })
@@ -236,7 +247,6 @@ _appends: dict[tuple[str, str], tuple[str, object]] = {}
 def _appended(spark: SparkSession, source_dir: str):
     """A fresh warehouse built from the month's file, with the later file applied twice
     (the second application is a no-op)."""
-    from tripmart.plans.incremental import append_trip_file
     key = (spark.sparkContext.applicationId, source_dir)
     if key not in _appends:
         root = new_run_dir(spark, "incremental")
@@ -251,12 +261,10 @@ def _appended(spark: SparkSession, source_dir: str):
 
 
 def incremental_fact_append(spark: SparkSession, source_dir: str) -> DataFrame:
-    from tripmart.sources.tables import read_table
     return read_table(spark, f"{_appended(spark, source_dir)[0]}/trips_fact")
 
 
 def time_dim_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    from tripmart.sources.tables import read_table
     return read_table(spark, f"{_appended(spark, source_dir)[0]}/time_dim")
 
 
@@ -270,8 +278,6 @@ def jdbc_star_export(spark: SparkSession, source_dir: str) -> DataFrame:
     The in-process database lives in this JVM's memory, so it is dropped once
     the row counts are taken (they are held by the returned DataFrame).
     """
-    import uuid
-    from tripmart.sources.jdbc import export_star
     database = f"jdbc:derby:memory:tripmart_{uuid.uuid4().hex[:8]}"
     try:
         report = export_star(_star(spark, source_dir), f"{database};create=true")
@@ -282,7 +288,6 @@ def jdbc_star_export(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _drop_in_process_database(spark: SparkSession, database: str) -> None:
     """Release an in-memory Derby database; Derby reports a successful drop as an error."""
-    from tripmart.sources.jdbc import PROBE_QUERY
     try:
         spark.read.format("jdbc").option("url", f"{database};drop=true").option("query", PROBE_QUERY).load()
     except Exception:
@@ -314,13 +319,11 @@ ORDER BY revenue DESC
 
 
 def warehouse_sql_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    from tripmart.plans.warehouse import warehouse_sql
     return warehouse_sql(_star(spark, source_dir), EXAMPLE_WAREHOUSE_SQL)
 
 
 def fare_estimate_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train the fare model on the month's trips and score every trip."""
-    from tripmart.plans.fare_model import score_trips, train_fare_model
     star = _star(spark, source_dir)
     return score_trips(star, train_fare_model(star))
 
@@ -344,48 +347,40 @@ def coerce_types(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def filter_positive(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw trips with a positive fare and passenger count (NULL and NaN fail)."""
-    from tripmart.operators.cleaning import filter_positive as keep_positive
-    return keep_positive(stg.normalize_trips(trips(spark, source_dir)), "fare_amount", "passenger_count")
+    return cleaning.filter_positive(stg.normalize_trips(trips(spark, source_dir)), "fare_amount", "passenger_count")
 
 
 def filter_period(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw trips inside the detected month's asymmetric window."""
-    from tripmart.operators.cleaning import filter_period as keep_period
     normalized = stg.normalize_trips(trips(spark, source_dir))
-    return keep_period(normalized, stg.reporting_period(normalized))
+    return cleaning.filter_period(normalized, stg.reporting_period(normalized))
 
 
 def fill_and_recode(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw trips with NULL codes filled and sentinel codes recoded (no rows dropped)."""
-    from tripmart.operators.cleaning import fill_and_recode as fill
-    return fill(stg.normalize_trips(trips(spark, source_dir)), stg.TRIP_FILLS, stg.TRIP_RECODES)
+    return cleaning.fill_and_recode(stg.normalize_trips(trips(spark, source_dir)),
+                                    stg.TRIP_FILLS, stg.TRIP_RECODES)
 
 
 def stack_timestamps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every pickup and dropoff time of the raw file as one column, with its role."""
-    from pyspark.sql import functions as F
     raw = stg.normalize_trips(trips(spark, source_dir))
     return raw.select(F.posexplode(F.array("pickup_datetime", "dropoff_datetime")).alias("role", "ts"))
 
 
 def distinct_timestamps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct seconds of the cleaned trips' pickups and dropoffs."""
-    from tripmart.plans.dimensions import trip_seconds
     return trip_seconds(stage_trips(spark, source_dir))
 
 
 def calendar_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Calendar parts of every cleaned trip's pickup time."""
-    from pyspark.sql import functions as F
-    from tripmart.functions.calendar import calendar_columns
     staged = stage_trips(spark, source_dir)
     return staged.select("pickup_datetime", *calendar_columns(F.col("pickup_datetime")))
 
 
 def trip_duration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every cleaned trip's duration in seconds and in whole minutes (toward zero)."""
-    from pyspark.sql import functions as F
-    from tripmart.functions.calendar import seconds_between, whole_minutes
     staged = stage_trips(spark, source_dir)
     secs = seconds_between(F.col("pickup_datetime"), F.col("dropoff_datetime"))
     return staged.select("pickup_datetime", "dropoff_datetime", secs.alias("duration_seconds"),
@@ -394,20 +389,17 @@ def trip_duration(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dense_row_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """The staged trips numbered 0..n-1 in file and row order."""
-    from tripmart.operators.keys import ids_by_file_position
     return ids_by_file_position(stage_trips(spark, source_dir), "trip_id")
 
 
 def lookup_time_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged trips with the time ids of their pickup and dropoff seconds."""
-    from tripmart.plans.facts import attach_time_ids
     build = warehouse(spark, source_dir)
     return attach_time_ids(build.staged_trips, build.star.time_dim)
 
 
 def lookup_location_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged trips with their zone ids where the location dimension lists them, else NULL."""
-    from tripmart.operators.lookups import lookup_key
     build = warehouse(spark, source_dir)
     out = lookup_key(build.staged_trips, "pu_location_id", build.star.location_dim, "location_id",
                      "pickup_location_id")
