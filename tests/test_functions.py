@@ -58,3 +58,21 @@ def test_truncate_to_second_keeps_wall_clock(spark):
         assert row[2] == dt.datetime(2024, 3, 10, 2, 30, 7)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_wall_clock_conversions_ignore_daylight_saving(spark):
+    from tripmart.functions.calendar import hour_start, seconds_between, wall_clock_instant
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = [(dt.datetime(2024, 3, 10, 1, 30, 0), dt.datetime(2024, 3, 10, 3, 30, 0)),
+                (dt.datetime(2024, 11, 3, 0, 30, 0), dt.datetime(2024, 11, 3, 2, 30, 0))]
+        df = spark.createDataFrame(rows, "a timestamp_ntz, b timestamp_ntz")
+        out = df.select(seconds_between(F.col("a"), F.col("b")).alias("secs"),
+                        (F.unix_seconds(wall_clock_instant(F.col("b")))
+                         - F.unix_seconds(wall_clock_instant(F.col("a")))).alias("instant_secs"),
+                        hour_start(F.col("b")).alias("hour")).collect()
+        assert [r.secs for r in out] == [7200, 7200]
+        assert [r.instant_secs for r in out] == [7200, 7200]
+        assert [r.hour for r in out] == [dt.datetime(2024, 3, 10, 3), dt.datetime(2024, 11, 3, 2)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -2,7 +2,8 @@
 
 Trip times carry no zone, so nothing here converts through a session time zone:
 ``date_trunc`` would return a zoned timestamp, which is why truncation to the
-second subtracts the fractional part as an interval instead.
+second rebuilds the time from its calendar parts instead (parts of a
+``timestamp_ntz`` never involve a zone, and neither does building one).
 """
 
 from __future__ import annotations
@@ -13,8 +14,13 @@ from pyspark.sql import functions as F
 
 def truncate_to_second(ts: Column) -> Column:
     """Drop the sub-second part of a wall-clock timestamp, keeping its type."""
-    frac = F.extract(F.lit("SECOND"), ts) % 1
-    return ts - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), frac)
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts),
+                                F.second(ts))
+
+
+def hour_start(ts: Column) -> Column:
+    """The wall-clock hour a timestamp falls in, as a timestamp (minutes and seconds zero)."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
 
 
 def part_of_day(hour: Column) -> Column:
@@ -67,20 +73,13 @@ def whole_minutes(seconds: Column) -> Column:
     return ((s - s % 60) / 60).cast("long")
 
 
-def _epoch() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def wall_clock_instant(ts: Column) -> Column:
-    """The instant whose UTC wall clock equals ``ts`` (whole seconds).
+    """The instant whose UTC wall clock equals ``ts`` (a zoned timestamp).
 
-    Event-time features of Structured Streaming (watermarks) need zoned
-    timestamps; going through epoch seconds keeps the session time zone and its
-    daylight-saving rules out of the conversion.
+    Event-time features of Structured Streaming (watermarks, windows) need
+    zoned timestamps. Building the instant from the calendar parts with an
+    explicit UTC zone keeps the session time zone, and its daylight-saving
+    gaps, out of the conversion.
     """
-    return F.timestamp_seconds(F.timestamp_diff("SECOND", _epoch(), ts))
-
-
-def instant_wall_clock(instant: Column) -> Column:
-    """Inverse of :func:`wall_clock_instant`: the UTC wall clock of an instant."""
-    return F.timestamp_add("SECOND", F.unix_seconds(instant), _epoch())
+    return F.make_timestamp(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts),
+                            F.extract(F.lit("SECOND"), ts), F.lit("UTC"))

@@ -22,19 +22,21 @@ def attach_time_ids(trips: DataFrame, time_dim: DataFrame) -> DataFrame:
     """Add pickup_time_id and dropoff_time_id by matching each trip time to the second.
 
     A month's time dimension is bounded by the seconds of the period (about
-    2.9 million rows), so it is broadcast behind a size check and the trips are
-    never shuffled; above the bound both joins fall back to shuffle joins.
+    2.9 million rows), so it is broadcast behind a size check (once, shared by
+    both joins) and the trips are never shuffled; above the bound both joins
+    fall back to shuffle joins.
     """
-    lookup = time_lookup(time_dim)
-    rows = lookup.count()
-    for role in ("pickup", "dropoff"):
-        side = lookup.select(F.col("_ts").alias(f"_{role}_ts"),
-                             F.col("time_id").alias(f"{role}_time_id"))
-        side = bounded_broadcast(side, rows=rows)
-        trips = (trips.withColumn(f"_{role}_sec", truncate_to_second(F.col(f"{role}_datetime")))
-                 .join(side, F.col(f"_{role}_sec") == F.col(f"_{role}_ts"), "left")
-                 .drop(f"_{role}_sec", f"_{role}_ts"))
-    return trips
+    lookup = bounded_broadcast(time_lookup(time_dim))
+    pickup, dropoff = lookup.alias("pickup"), lookup.alias("dropoff")
+    keyed = trips.withColumns({
+        "_pickup_sec": truncate_to_second(F.col("pickup_datetime")),
+        "_dropoff_sec": truncate_to_second(F.col("dropoff_datetime")),
+    })
+    joined = (keyed.join(pickup, F.col("_pickup_sec") == F.col("pickup._ts"), "left")
+              .join(dropoff, F.col("_dropoff_sec") == F.col("dropoff._ts"), "left"))
+    return joined.select(*[F.col(f"`{c}`") for c in trips.columns],
+                         F.col("pickup.time_id").alias("pickup_time_id"),
+                         F.col("dropoff.time_id").alias("dropoff_time_id"))
 
 
 def fact_rows(trips: DataFrame, time_dim: DataFrame, location_dim: DataFrame) -> DataFrame:
