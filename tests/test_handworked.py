@@ -130,3 +130,13 @@ def test_counts_agree_across_queries(build):
     assert sum(r.total_trips for r in analytics.hourly_demand_rank(star).collect()) == n
     assert sum(r.total_trips for r in analytics.rate_code_revenue(star).collect()) == n
     assert sum(r.total_trips for r in analytics.payment_type_share(star).collect()) == n
+
+
+def test_month_without_trips_builds_an_empty_star(spark, tmp_path):
+    empty = raw_trips(spark, [trip("2024-01-15 08:00:00", "2024-01-15 08:10:00", 10.0)]).limit(0)
+    build = build_star(spark, empty, raw_zones(spark, HAND_ZONES), str(tmp_path), stamp=STAMP)
+    assert build.period is None
+    assert build.star.trips_fact.count() == 0 and build.star.time_dim.count() == 0
+    assert analytics.daily_revenue(build.star).count() == 0
+    assert analytics.avg_trip_distance(build.star).first()[0] is None
+    assert {r.violations for r in checks.check_primary_keys(build.star).collect()} == {0}

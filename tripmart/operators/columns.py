@@ -14,8 +14,14 @@ def normalize_columns(df: DataFrame, renames: dict[str, str] | None = None) -> D
 
 
 def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Project ``df`` onto ``schema``: its columns, in its order, cast to its types."""
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Project ``df`` onto ``schema``: its columns, in its order, cast to its types.
+
+    A value that does not fit its declared type (say, a count beyond 32 bits)
+    becomes NULL instead of failing the whole load; the NOT NULL check then
+    reports it.
+    """
+    return df.select([(F.col(f.name) if df.schema[f.name].dataType == f.dataType
+                       else F.col(f.name).try_cast(f.dataType)).alias(f.name) for f in schema.fields])
 
 
 def align_to_layout(df: DataFrame, schema: T.StructType, lower_names: bool = True,

@@ -44,25 +44,27 @@ def reporting_period_frame(raw: DataFrame) -> DataFrame:
     return detect_period_frame(normalize_trips(raw), [PICKUP, DROPOFF])
 
 
-def reporting_period(raw_normalized: DataFrame) -> Period:
-    period = detect_period(raw_normalized, [PICKUP, DROPOFF])
-    if period is None:
-        raise ValueError("cannot detect a reporting month: the trip file has no timestamps")
-    return period
+def reporting_period(raw_normalized: DataFrame) -> Period | None:
+    """The detected month, or None when the file holds no timestamp at all."""
+    return detect_period(raw_normalized, [PICKUP, DROPOFF])
 
 
-def keep_rules(df: DataFrame, period: Period) -> list[tuple[str, Column]]:
+def keep_rules(df: DataFrame, period: Period | None) -> list[tuple[str, Column]]:
     """The keep rules in the order they are applied, each TRUE when a row passes
-    (NULL when an input is NULL, which a filter drops)."""
+    (NULL when an input is NULL, which a filter drops). Without a period (a file
+    with no timestamps at all) the period rule fails every row."""
+    in_period = (F.lit(False) if period is None
+                 else within_period(F.col(PICKUP), F.col(DROPOFF), period))
     return [
         ("fare", positive(df, "fare_amount")),
         ("passengers", positive(df, "passenger_count")),
-        ("period", within_period(F.col(PICKUP), F.col(DROPOFF), period)),
+        ("period", in_period),
     ]
 
 
-def clean_trips(normalized: DataFrame, period: Period, stamp: dt.datetime | Column) -> DataFrame:
-    """Apply the keep rules, fills, recodes and load stamp to normalized raw trips."""
+def clean_trips(normalized: DataFrame, period: Period | None, stamp: dt.datetime | Column) -> DataFrame:
+    """Apply the keep rules, fills, recodes and load stamp to normalized raw trips.
+    Without a period (a file with no timestamps) no trip is kept."""
     kept = normalized
     for _, cond in keep_rules(normalized, period):
         kept = kept.where(cond)
