@@ -29,6 +29,9 @@ def test_catalog_refresh_leaves_other_tables(spark, star, tmp_path):
     assert first == second == {"vendor_dim": 2, "time_dim": 4, "location_dim": 4, "rate_code_dim": 6,
                                "payment_type_dim": 6, "trips_fact": 2}
     assert spark.table(f"{db}.unrelated").count() == 1
+    assert sorted(t.name for t in spark.catalog.listTables(db)) == sorted(
+        ["unrelated", "vendor_dim", "time_dim", "location_dim", "rate_code_dim", "payment_type_dim",
+         "trips_fact"])
     assert dict(spark.table(f"{db}.trips_fact").dtypes)["load_datetime"] == "timestamp_ntz"
 
 

@@ -66,17 +66,30 @@ def build_star(spark: SparkSession, raw_trips: DataFrame, raw_zones: DataFrame,
     return WarehouseBuild(root, period, staged, zones, star)
 
 
+INCOMING_SUFFIX = "__incoming"
+
+
 def publish_to_catalog(star: Star, database: str, location: str | None = None) -> DataFrame:
     """Replace the six star tables in ``database`` (created if absent) and leave
-    every other table there untouched. Returns (table_name, row_count) read back."""
+    every other table there untouched. Returns (table_name, row_count) read back.
+
+    All six tables are first written as ``<name>__incoming`` tables; only when
+    every write has succeeded is each published table swapped for its incoming
+    one (drop and rename, both catalog operations). A stop while writing leaves
+    the published tables as they were, and a rerun overwrites the leftovers.
+    """
     spark = star.trips_fact.sparkSession
     create = f"CREATE DATABASE IF NOT EXISTS `{database}`"
     if location:
         create += f" LOCATION '{location}'"
     spark.sql(create)
+    tables = star.tables()
+    for name in LOAD_ORDER:
+        tables[name].write.mode("overwrite").format("parquet").saveAsTable(
+            f"`{database}`.`{name}{INCOMING_SUFFIX}`")
     for name in LOAD_ORDER:
-        star.tables()[name].write.mode("overwrite").format("parquet").saveAsTable(
-            f"`{database}`.`{name}`")
+        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+        spark.sql(f"ALTER TABLE `{database}`.`{name}{INCOMING_SUFFIX}` RENAME TO `{database}`.`{name}`")
     frames = [spark.table(f"`{database}`.`{name}`").agg(F.count("*").alias("row_count"))
               .select(F.lit(name).alias("table_name"), "row_count") for name in LOAD_ORDER]
     out = frames[0]
