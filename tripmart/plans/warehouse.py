@@ -23,15 +23,11 @@ class WarehouseBuild:
     """Where a build wrote its tables, the month it covers and the tables read back."""
 
     root: str
-    period: Period
+    period: Period | None
     staged_trips: DataFrame
     staged_zones: DataFrame
     star: Star
 
-    @property
-    def staging_trips_path(self) -> str:
-        return staging_paths(self.root)[0]
-
 
 def staging_paths(root: str) -> tuple[str, str]:
     return f"{root}/staging/trips", f"{root}/staging/zones"
