@@ -99,7 +99,7 @@ def trip_cleaning_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rejected raw trips, written to a quarantine table beside the staging tables."""
     build = warehouse(spark, source_dir)
     rejects = stg.trip_rejects(trips(spark, source_dir), build.period)
-    return write_table(rejects, f"{build.root}/staging/trip_rejects")
+    return write_table(rejects, f"{build.root}/staging/trip_rejects-{uuid.uuid4().hex[:8]}")
 
 
 def cleaning_rule_counts(spark: SparkSession, source_dir: str) -> DataFrame:

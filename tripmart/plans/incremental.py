@@ -16,17 +16,18 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.operators.cleaning import load_time
+from tripmart.operators.keys import ids_by_file_position
 from tripmart.operators.period import Period
 from tripmart.plans.dimensions import time_dim_upsert
 from tripmart.plans.facts import fact_rows
 from tripmart.plans.staging import stage_trips
-from tripmart.operators.keys import ids_by_file_position
 from tripmart.schemas import TIME_DIM_SCHEMA, TRIPS_FACT_SCHEMA
 from tripmart.sources.tables import read_table
 
@@ -70,8 +71,9 @@ def append_trip_file(spark: SparkSession, warehouse: str, later_raw: DataFrame,
     ``time_dim``, ``location_dim`` and ``trips_fact``).
 
     ``later_raw`` must already be aligned to the raw trip layout; ``file_key``
-    identifies the file in the applied-files log; ``staging_path`` receives the
-    file's cleaned rows (their positions there number the new trips).
+    identifies the file in the applied-files log; each attempt writes the
+    file's cleaned rows to a new folder below ``staging_path`` (their positions
+    there number the new trips).
     """
     time_path, fact_path = f"{warehouse}/time_dim", f"{warehouse}/trips_fact"
     status, first_id = _status(spark, warehouse, file_key)
@@ -83,7 +85,8 @@ def append_trip_file(spark: SparkSession, warehouse: str, later_raw: DataFrame,
         _record(spark, warehouse, file_key, "done", first_id)
         return AppendResult(False, read_table(spark, time_path), read_table(spark, fact_path))
 
-    _, staged = stage_trips(later_raw, staging_path, period, stamp or load_time())
+    attempt_path = f"{staging_path}/attempt-{uuid.uuid4().hex[:12]}"
+    _, staged = stage_trips(later_raw, attempt_path, period, stamp or load_time())
 
     # Seconds first: inserting only seconds the dimension lacks is idempotent.
     existing_time = read_table(spark, time_path)
@@ -94,7 +97,7 @@ def append_trip_file(spark: SparkSession, warehouse: str, later_raw: DataFrame,
     time_dim = read_table(spark, time_path)
     first_id = existing_fact.agg(F.coalesce(F.max("trip_id") + 1, F.lit(0))).first()[0]
     _record(spark, warehouse, file_key, "pending", first_id)
-    numbered = ids_by_file_position(read_table(spark, staging_path), "trip_id", start=first_id)
+    numbered = ids_by_file_position(read_table(spark, attempt_path), "trip_id", start=first_id)
     new_rows = fact_rows(numbered, time_dim, read_table(spark, f"{warehouse}/location_dim"))
     new_rows.select([F.col(f.name) for f in TRIPS_FACT_SCHEMA.fields]).write.mode("append").parquet(fact_path)
     _record(spark, warehouse, file_key, "done", first_id)

@@ -21,6 +21,8 @@ class Star:
     trips_fact: DataFrame
     # Row counts of the written tables, when known, so size checks need no new job.
     row_counts: dict[str, int] | None = None
+    # The folder holding the six tables as ``<root>/<table>``, once written.
+    root: str | None = None
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in WAREHOUSE_SCHEMAS}
@@ -38,12 +40,13 @@ class Star:
     @classmethod
     def read(cls, spark: SparkSession, root: str) -> "Star":
         """Read a warehouse written by :meth:`write` (or any folder of the six tables)."""
-        return cls(**{name: read_table(spark, f"{root}/{name}") for name in WAREHOUSE_SCHEMAS}).counted()
+        tables = {name: read_table(spark, f"{root}/{name}") for name in WAREHOUSE_SCHEMAS}
+        return cls(**tables, root=root).counted()
 
     def write(self, root: str) -> "Star":
         """Write the six tables under ``root`` and return them read back."""
-        return Star(**{name: write_table(df, f"{root}/{name}")
-                       for name, df in self.tables().items()}).counted()
+        return Star(**{name: write_table(df, f"{root}/{name}") for name, df in self.tables().items()},
+                    root=root).counted()
 
     def register_views(self) -> None:
         """Expose the six tables to SQL as temporary views under their own names."""

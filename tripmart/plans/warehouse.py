@@ -58,34 +58,35 @@ def build_star(spark: SparkSession, raw_trips: DataFrame, raw_zones: DataFrame,
         rate_code_dim=write_table(dims.rate_code_dim(spark), f"{out}/rate_code_dim"),
         payment_type_dim=write_table(dims.payment_type_dim(spark), f"{out}/payment_type_dim"),
         trips_fact=write_table(trips_fact(staged, time_dim, location_dim), f"{out}/trips_fact"),
+        root=out,
     ).counted()
     return WarehouseBuild(root, period, staged, zones, star)
 
 
-INCOMING_SUFFIX = "__incoming"
-
-
 def publish_to_catalog(star: Star, database: str, location: str | None = None) -> DataFrame:
-    """Replace the six star tables in ``database`` (created if absent) and leave
-    every other table there untouched. Returns (table_name, row_count) read back.
-
-    All six tables are first written as ``<name>__incoming`` tables; only when
-    every write has succeeded is each published table swapped for its incoming
-    one (drop and rename, both catalog operations). A stop while writing leaves
-    the published tables as they were, and a rerun overwrites the leftovers.
+    """Point the six star tables of ``database`` (created if absent, at
+    ``location`` when given) at this build's files; every other table there is
+    left untouched. Returns (table_name, row_count) read back through the catalog.
+
+    The tables are external: publishing registers the written, checked files
+    (``CREATE TABLE ... LOCATION``, or ``ALTER TABLE ... SET LOCATION`` for a table
+    already published), so it copies no data, takes a moment per table and never
+    deletes the files of an earlier build.
     """
+    if star.root is None:
+        raise ValueError("write the star (Star.write or build_star) before publishing it")
     spark = star.trips_fact.sparkSession
     create = f"CREATE DATABASE IF NOT EXISTS `{database}`"
     if location:
         create += f" LOCATION '{location}'"
     spark.sql(create)
-    tables = star.tables()
-    for name in LOAD_ORDER:
-        tables[name].write.mode("overwrite").format("parquet").saveAsTable(
-            f"`{database}`.`{name}{INCOMING_SUFFIX}`")
     for name in LOAD_ORDER:
-        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-        spark.sql(f"ALTER TABLE `{database}`.`{name}{INCOMING_SUFFIX}` RENAME TO `{database}`.`{name}`")
+        qualified, path = f"`{database}`.`{name}`", f"{star.root}/{name}"
+        if spark.catalog.tableExists(f"{database}.{name}"):
+            spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
+            spark.sql(f"REFRESH TABLE {qualified}")
+        else:
+            spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
     frames = [spark.table(f"`{database}`.`{name}`").agg(F.count("*").alias("row_count"))
               .select(F.lit(name).alias("table_name"), "row_count") for name in LOAD_ORDER]
     out = frames[0]

@@ -1,4 +1,9 @@
-"""Parquet table sinks that cut lineage: write once, read back for every later use."""
+"""Parquet table sinks that cut lineage: write once, read back for every later use.
+
+Written tables are immutable: a table is written to a path that does not exist
+yet, and a rerun writes a new one (each build has its own root). Nothing here
+removes files, so a wrong path can never wipe existing data.
+"""
 
 from __future__ import annotations
 
@@ -7,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 max_records_per_file: int | None = None) -> DataFrame:
-    """Write ``df`` as the table at ``path``, replacing that table, and return it read back.
+    """Write ``df`` as a new table at ``path`` (which must not exist) and return it read back.
 
     Later steps read the written files instead of recomputing the plan, so a
     lost executor only re-reads Parquet.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     if partition_by:
