@@ -7,7 +7,7 @@ import pytest
 
 from tests.helpers import HAND_ZONES, raw_trips, raw_zones, trip
 from tripmart.plans.warehouse import build_star, publish_to_catalog, warehouse_sql
-from tripmart.sources.jdbc import create_table_sql, export_star
+from tripmart.sources.jdbc import create_table_sql, export_star, query_database
 
 ROWS = [trip("2024-01-15 08:00:00", "2024-01-15 08:10:00", 10.0),
         trip("2024-01-16 09:00:00", "2024-01-16 09:20:00", 21.5, PULocationID=2, DOLocationID=264)]
@@ -56,6 +56,13 @@ def test_jdbc_export_loads_clean_star(spark, star):
     got = {r.table_name: r.rows_inserted for r in export_star(star, url).collect()}
     assert got == {"vendor_dim": 2, "time_dim": 4, "location_dim": 4, "rate_code_dim": 6,
                    "payment_type_dim": 6, "trips_fact": 2}
+    answer = query_database(spark, url, 'SELECT p."payment_description" AS d, COUNT(*) AS n '
+                            'FROM trips_fact f JOIN payment_type_dim p '
+                            'ON f."payment_type_id" = p."payment_type_id" GROUP BY p."payment_description"')
+    assert [tuple(r) for r in answer.collect()] == [("Credit Card", 2)]
+    ranged = query_database(spark, url, 'SELECT "trip_id", "total_amount" FROM trips_fact',
+                            partition_column="trip_id", bounds=(0, 2), partitions=2)
+    assert sorted(r.trip_id for r in ranged.collect()) == [0, 1]
 
 
 def test_jdbc_export_stops_at_first_bad_table(spark, tmp_path):
