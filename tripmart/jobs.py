@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.calendar import calendar_columns, seconds_between, whole_minutes
 from tripmart.operators import cleaning
 from tripmart.operators.keys import ids_by_file_position
-from tripmart.operators.lookups import lookup_key
+from tripmart.operators.lookups import known_keys, lookup_key
 from tripmart.plans import analytics, checks, quality
 from tripmart.plans import staging as stg
 from tripmart.plans.dimensions import trip_seconds
@@ -401,9 +401,9 @@ def lookup_time_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 def lookup_location_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged trips with their zone ids where the location dimension lists them, else NULL."""
     build = warehouse(spark, source_dir)
-    out = lookup_key(build.staged_trips, "pu_location_id", build.star.location_dim, "location_id",
-                     "pickup_location_id")
-    return lookup_key(out, "do_location_id", build.star.location_dim, "location_id", "dropoff_location_id")
+    zones = known_keys(build.star.location_dim, "location_id")
+    out = lookup_key(build.staged_trips, "pu_location_id", zones, "pickup_location_id")
+    return lookup_key(out, "do_location_id", zones, "dropoff_location_id")
 
 
 def sink_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:

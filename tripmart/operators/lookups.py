@@ -22,11 +22,17 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
     return F.broadcast(df) if n <= max_rows else df
 
 
-def lookup_key(df: DataFrame, column: str, keys: DataFrame, key: str, out: str) -> DataFrame:
-    """Add ``out``: ``df[column]`` when ``keys`` lists it as ``key``, else NULL.
+def known_keys(dim: DataFrame, key: str) -> DataFrame:
+    """The distinct non-NULL keys of a dimension as ``_key``, broadcast behind a size
+    check: computed once, it can serve several lookups of the same dimension."""
+    keys = dim.select(F.col(key).alias("_key")).where(F.col("_key").isNotNull()).distinct()
+    return bounded_broadcast(keys)
 
-    Keys are de-duplicated first, so a key listed twice does not duplicate rows.
+
+def lookup_key(df: DataFrame, column: str, keys: DataFrame, out: str) -> DataFrame:
+    """Add ``out``: ``df[column]`` when ``keys`` (from :func:`known_keys`) lists it, else NULL.
+
+    Keys are distinct, so a key listed twice in the dimension does not duplicate rows.
     """
-    known = bounded_broadcast(keys.select(F.col(key).alias(out)).where(F.col(out).isNotNull())
-                              .distinct())
+    known = keys.select(F.col("_key").alias(out))
     return df.join(known, df[column] == known[out], "left")

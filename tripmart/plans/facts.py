@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.calendar import seconds_between, truncate_to_second
 from tripmart.operators.columns import conform_schema
 from tripmart.operators.keys import ids_by_file_position
-from tripmart.operators.lookups import bounded_broadcast, lookup_key
+from tripmart.operators.lookups import bounded_broadcast, known_keys, lookup_key
 from tripmart.plans.dimensions import time_dim_seconds
 from tripmart.schemas import TRIPS_FACT_SCHEMA
 
@@ -42,10 +42,9 @@ def attach_time_ids(trips: DataFrame, time_dim: DataFrame) -> DataFrame:
 def fact_rows(trips: DataFrame, time_dim: DataFrame, location_dim: DataFrame) -> DataFrame:
     """Fact columns for cleaned trips that already carry ``trip_id``."""
     with_time = attach_time_ids(trips, time_dim)
-    with_zones = lookup_key(with_time, "pu_location_id", location_dim, "location_id",
-                            "pickup_location_id")
-    with_zones = lookup_key(with_zones, "do_location_id", location_dim, "location_id",
-                            "dropoff_location_id")
+    zones = known_keys(location_dim, "location_id")
+    with_zones = lookup_key(with_time, "pu_location_id", zones, "pickup_location_id")
+    with_zones = lookup_key(with_zones, "do_location_id", zones, "dropoff_location_id")
     with_duration = with_zones.withColumn(
         "calc_trip_duration_seconds",
         seconds_between(F.col("pickup_datetime"), F.col("dropoff_datetime")))
