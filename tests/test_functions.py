@@ -65,14 +65,18 @@ def test_wall_clock_conversions_ignore_daylight_saving(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
         rows = [(dt.datetime(2024, 3, 10, 1, 30, 0), dt.datetime(2024, 3, 10, 3, 30, 0)),
-                (dt.datetime(2024, 11, 3, 0, 30, 0), dt.datetime(2024, 11, 3, 2, 30, 0))]
+                (dt.datetime(2024, 11, 3, 0, 30, 0), dt.datetime(2024, 11, 3, 2, 30, 0)),
+                (dt.datetime(2025, 3, 9, 1, 36, 24), dt.datetime(2025, 3, 9, 2, 2, 14)),
+                (dt.datetime(2025, 3, 9, 2, 30, 0, 700000), dt.datetime(2025, 3, 9, 2, 29, 58, 900000))]
         df = spark.createDataFrame(rows, "a timestamp_ntz, b timestamp_ntz")
         out = df.select(seconds_between(F.col("a"), F.col("b")).alias("secs"),
                         (F.unix_seconds(wall_clock_instant(F.col("b")))
                          - F.unix_seconds(wall_clock_instant(F.col("a")))).alias("instant_secs"),
                         hour_start(F.col("b")).alias("hour")).collect()
-        assert [r.secs for r in out] == [7200, 7200]
-        assert [r.instant_secs for r in out] == [7200, 7200]
-        assert [r.hour for r in out] == [dt.datetime(2024, 3, 10, 3), dt.datetime(2024, 11, 3, 2)]
+        # The last two trips touch New York's spring-forward gap (02:00-03:00).
+        assert [r.secs for r in out] == [7200, 7200, 1550, -1]
+        assert [r.instant_secs for r in out][:3] == [7200, 7200, 1550]
+        assert [r.hour for r in out] == [dt.datetime(2024, 3, 10, 3), dt.datetime(2024, 11, 3, 2),
+                                         dt.datetime(2025, 3, 9, 2), dt.datetime(2025, 3, 9, 2)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")

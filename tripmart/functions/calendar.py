@@ -59,8 +59,15 @@ def timestamp_from_parts(date: Column, hour: Column, minute: Column, second: Col
 
 
 def seconds_between(start: Column, end: Column) -> Column:
-    """Whole seconds from start to end; zero or negative when end is not later."""
-    return F.timestamp_diff("SECOND", start, end)
+    """Whole seconds from start to end (the fraction dropped toward zero); zero or
+    negative when end is not later.
+
+    Both times are read as UTC wall clocks, so the difference is the wall-clock
+    difference whatever the session time zone: ``timestamp_diff`` would move a
+    time inside a daylight-saving gap of the session zone by an hour first.
+    """
+    micros = F.unix_micros(wall_clock_instant(end)) - F.unix_micros(wall_clock_instant(start))
+    return ((micros - micros % 1_000_000) / 1_000_000).cast("long")
 
 
 def whole_minutes(seconds: Column) -> Column:
