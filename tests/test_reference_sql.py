@@ -15,21 +15,29 @@ def _norm(row):
     return tuple(round(v, 9) if isinstance(v, float) else v for v in row)
 
 
+# The smallest sample, and a copy of the tables with NULLs, repeated rows and repeated keys.
+TABLE_SETS = ["sf0.001", "odd"]
+
+
 @pytest.fixture(scope="module")
 def duck(data_dir):
-    con = duckdb.connect()
-    for t in ["trip_records", "late_trip_records", "zone_lookup"]:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/sf0.001/{t}.parquet')")
-    return con
+    cons = {}
+    for table_set in TABLE_SETS:
+        con = duckdb.connect()
+        for t in ["trip_records", "late_trip_records", "zone_lookup"]:
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{table_set}/{t}.parquet')")
+        cons[table_set] = con
+    return cons
 
 
+@pytest.mark.parametrize("table_set", TABLE_SETS)
 @pytest.mark.parametrize("name", reference_sql_names())
-def test_matches_reference_sql(spark, data_dir, duck, name):
-    result = getattr(jobs, name)(spark, f"{data_dir}/sf0.001")
+def test_matches_reference_sql(spark, data_dir, duck, name, table_set):
+    result = getattr(jobs, name)(spark, f"{data_dir}/{table_set}")
     got = sorted((_norm(r) for r in result.collect()), key=_key)
-    expected = sorted((_norm(r) for r in duck.execute(reference_sql(name)).fetchall()), key=_key)
+    expected = sorted((_norm(r) for r in duck[table_set].execute(reference_sql(name)).fetchall()), key=_key)
     assert got == expected
-    assert result.columns == [d[0] for d in duck.execute(reference_sql(name)).description]
+    assert result.columns == [d[0] for d in duck[table_set].execute(reference_sql(name)).description]
 
 
 def test_durations_do_not_depend_on_session_time_zone(spark, data_dir, tmp_path):
