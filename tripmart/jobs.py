@@ -22,7 +22,7 @@ from tripmart.plans import analytics, checks, quality
 from tripmart.plans import staging as stg
 from tripmart.plans.dimensions import trip_seconds
 from tripmart.plans.facts import attach_time_ids
-from tripmart.plans.fare_model import score_trips, train_fare_model
+from tripmart.plans.fare_model import save_fare_model, score_trips, train_fare_model
 from tripmart.plans.incremental import append_trip_file
 from tripmart.plans.warehouse import (
     WarehouseBuild, build_star, publish_to_catalog, warehouse_build, warehouse_sql)
@@ -323,9 +323,11 @@ def warehouse_sql_query(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fare_estimate_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Train the fare model on the month's trips and score every trip."""
-    star = _star(spark, source_dir)
-    return score_trips(star, train_fare_model(star))
+    """Train the fare model on the month's trips, keep it beside the build and score every trip."""
+    build = warehouse(spark, source_dir)
+    fitted = train_fare_model(build.star)
+    save_fare_model(fitted, f"{build.root}/models/fare-{uuid.uuid4().hex[:8]}")
+    return score_trips(build.star, fitted)
 
 
 # Building blocks, each run over the month's raw or staged trips, for inspection.

@@ -72,8 +72,18 @@ def train_fare_model(star: Star) -> FareModel:
     return FareModel(model, mae, rmse, baseline)
 
 
-def score_trips(star: Star, fitted: FareModel) -> DataFrame:
+def save_fare_model(fitted: FareModel, path: str) -> None:
+    """Persist the fitted pipeline (a new folder) so later runs can score with it."""
+    fitted.model.write().save(path)
+
+
+def load_fare_model(path: str) -> PipelineModel:
+    return PipelineModel.load(path)
+
+
+def score_trips(star: Star, fitted: FareModel | PipelineModel) -> DataFrame:
     """Every trip with its estimated total and whether it was held out of the fit."""
-    scored = fitted.model.transform(fare_features(star))
+    model = fitted.model if isinstance(fitted, FareModel) else fitted
+    scored = model.transform(fare_features(star))
     return scored.select("trip_id", "total_amount",
                          F.round("prediction", 2).alias("predicted_total_amount"), "is_holdout")
