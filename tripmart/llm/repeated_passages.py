@@ -22,7 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm.common import broadcast_within, read_table, stored
@@ -130,7 +130,7 @@ def anchor_grams(s: Stretch, batch: pd.DataFrame) -> dict[str, np.ndarray]:
 def placed_anchor_grams(s: Stretch, batch: pd.DataFrame) -> dict[str, np.ndarray]:
     anchors = s.anchors()
     heads = run_heads(anchors)
-    return {"gram": s.grams[anchors[heads]], "row": s.row[heads], "at": anchors[heads] + s.shift[heads]}
+    return {"gram": s.grams[anchors[heads]], "row": s.row[heads], "at": (anchors[heads] + s.shift[heads]).astype(np.int32)}
 
 
 def window_blocks(s: Stretch, batch: pd.DataFrame) -> dict[str, np.ndarray]:
@@ -146,7 +146,7 @@ def window_blocks(s: Stretch, batch: pd.DataFrame) -> dict[str, np.ndarray]:
     count = np.diff(np.append(heads, len(starts)))
     nearest_start = anchors[heads] - block[heads] * BLOCK
     return {"core": s.names(nearest_start, s.window - BLOCK + 1), "cover": s.names(starts[heads], s.window - 1 + count),
-            "row": row[heads], "start": starts[heads] + shift[heads], "windows": count}
+            "row": row[heads], "start": (starts[heads] + shift[heads]).astype(np.int32), "windows": count.astype(np.int32)}
 
 
 def single_windows(s: Stretch, batch: pd.DataFrame) -> dict[str, np.ndarray]:
@@ -157,7 +157,7 @@ def single_windows(s: Stretch, batch: pd.DataFrame) -> dict[str, np.ndarray]:
         for mark in batch["marks"].iloc[r]:
             at = mark["start"] - place[lo]
             wanted[lo + max(at, 0):max(lo, min(lo + at + mark["windows"], hi))] = True
-    return {"name": s.names(s.starts[wanted], s.window), "row": s.row[wanted], "start": place[wanted]}
+    return {"name": s.names(s.starts[wanted], s.window), "row": s.row[wanted], "start": place[wanted].astype(np.int32)}
 
 
 def repeated_names(rows: DataFrame, name: str) -> DataFrame:
@@ -166,18 +166,18 @@ def repeated_names(rows: DataFrame, name: str) -> DataFrame:
     return broadcast_within(stored(counted, "repeated-names"), 16)
 
 
-def with_marks(texts: DataFrame, marks: DataFrame, value: str) -> DataFrame:
+def with_marks(texts: DataFrame, marks: DataFrame, value: Column, value_bytes: int) -> DataFrame:
     """The documents that have marks, each with the list of its own."""
     lists = stored(marks.groupBy("doc_id").agg(F.collect_list(value).alias("marks")), "marks")
-    return texts.join(broadcast_within(lists, 32 + 16 * F.size("marks")), "doc_id")
+    return texts.join(broadcast_within(lists, 32 + value_bytes * F.size("marks")), "doc_id")
 
 
 def repeated_windows(texts: DataFrame) -> DataFrame:
     """(doc_id, start, windows): runs of window starts whose string occurs more than once."""
     grams = repeated_names(scan(texts, anchor_grams, "gram long"), "gram")
-    anchors = scan(texts, placed_anchor_grams, "gram long, doc_id long, at long").join(grams, "gram", "left_semi")
-    marked = with_marks(texts, anchors, F.col("at"))
-    blocks = stored(scan(marked, window_blocks, "core long, cover long, doc_id long, start long, windows int"), "window-blocks")
+    anchors = scan(texts, placed_anchor_grams, "gram long, doc_id long, at int").join(grams, "gram", "left_semi")
+    marked = with_marks(texts, anchors, F.col("at"), 4)
+    blocks = stored(scan(marked, window_blocks, "core long, cover long, doc_id long, start int, windows int"), "window-blocks")
 
     # One block stands for all that cover the same bytes.
     covers = stored(blocks.groupBy("core", "cover").agg(
@@ -187,21 +187,32 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     undecided = covers.groupBy("core").agg(F.count("*").alias("covers"), F.min("n").alias("least")).where(
         "covers > 1 and least = 1").select("core")
     open_blocks = covers.join(broadcast_within(stored(undecided, "undecided-cores"), 16), "core", "left_semi").select("one.*")
-    marked = with_marks(texts, open_blocks, F.struct("start", "windows"))
-    singles = stored(scan(marked, single_windows, "name long, doc_id long, start long"), "single-windows")
+    marked = with_marks(texts, open_blocks, F.struct("start", "windows"), 32)
+    singles = stored(scan(marked, single_windows, "name long, doc_id long, start int"), "single-windows")
     found = singles.join(repeated_names(singles, "name"), "name", "left_semi")
     return decided.unionByName(found.select("doc_id", "start", F.lit(1).alias("windows")))
 
 
-def kept_runs(length: int, runs: list | None, window: int) -> list[tuple[int, int]]:
-    """The maximal removed stretches of a text of ``length`` bytes, from its repeated windows."""
-    removed: list[list[int]] = []
-    for start, end in sorted((r["start"], r["start"] + r["windows"] + window - 1) for r in ([] if runs is None else runs)):
-        if removed and start <= removed[-1][1]:
-            removed[-1][1] = max(removed[-1][1], end)
+def merged_spans(runs: list, window: int) -> list[tuple[int, int]]:
+    """The maximal stretches (start, end) that a text's repeated windows cover."""
+    spans: list[tuple[int, int]] = []
+    for start, end in sorted((r["start"], r["start"] + r["windows"] + window - 1) for r in runs):
+        if spans and start <= spans[-1][1]:
+            spans[-1] = (spans[-1][0], max(spans[-1][1], end))
         else:
-            removed.append([start, end])
-    return [(a, min(b, length)) for a, b in removed]
+            spans.append((start, end))
+    return spans
+
+
+def repeated_spans(texts: DataFrame) -> DataFrame:
+    """doc_id and the edges (start, end, start, ...) of what is to be removed from it, in order."""
+
+    @F.pandas_udf("array<int>")
+    def edges(runs: pd.Series) -> pd.Series:
+        return pd.Series([[e for span in merged_spans(r, MIN_BYTES) for e in span] for r in runs])
+
+    runs = repeated_windows(texts).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
+    return stored(runs.select("doc_id", edges("runs").alias("edges")), "repeated-spans")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -213,21 +224,18 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     under other ids are removed like any other repeat, all of them.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("body"))
-    runs = (repeated_windows(texts).groupBy("doc_id")
-            .agg(F.collect_list(F.struct("start", "windows")).alias("runs")))
-    runs = broadcast_within(stored(runs, "repeated-runs"), 32 + 16 * F.size("runs"))
+    spans = broadcast_within(repeated_spans(texts), 32 + 4 * F.size("edges"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             kept, spans = [], []
-            for body, found in zip(batch["body"], batch["runs"]):
-                removed = kept_runs(len(body), found, MIN_BYTES)
-                edges = [0, *(e for span in removed for e in span), len(body)]
+            for body, removed in zip(batch["body"], batch["edges"]):
+                edges = [0, *(() if removed is None else removed), len(body)]
                 kept.append(b"".join(body[a:b] for a, b in zip(edges[::2], edges[1::2])))
-                spans.append(len(removed))
+                spans.append(len(edges) // 2 - 1)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "body": batch["body"], "kept": kept, "n_spans": spans})
 
-    return texts.join(runs, "doc_id", "left").mapInPandas(cut, "doc_id long, body binary, kept binary, n_spans long")
+    return texts.join(spans, "doc_id", "left").mapInPandas(cut, "doc_id long, body binary, kept binary, n_spans long")
 
 
 def document_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
