@@ -144,16 +144,16 @@ def test_near_duplicates_equal_all_pairs(spark, documents):
     assert {r.doc_id for r in kept.collect()} == {i for i, (_, c) in plain_groups(dict(enumerate(odd)), 4).items() if i == c}
 
 
-def test_members_of_a_large_bucket_that_stay_apart_are_compared_in_blocks(spark, monkeypatch):
+def test_members_that_stay_apart_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 3)
-    least = np.arange(near_duplicates.HASHES, dtype=np.uint64)
-    bits = near_duplicates.packed_low_bits(least).tolist()
-    classes = spark.createDataFrame([(i, list(range(32)), bits) for i in range(10)],
-                                    "doc_id long, bands array<int>, signature array<long>")
-    buckets = spark.createDataFrame([(0, 7, i, 0 if i < 7 else i) for i in range(10)],
-                                    "band int, key int, doc_id long, component long")
-    pairs = {(r.a, r.b) for r in near_duplicates.likely_links(buckets, classes, 0.7).collect()}
-    assert pairs == {(a, b) for b in (7, 8, 9) for a in range(b)}
+    bits = near_duplicates.packed_low_bits(np.arange(near_duplicates.HASHES, dtype=np.uint64)).tolist()
+    same, other = (np.arange(k, k + 10, dtype=np.uint64).tobytes() for k in (0, 5))
+    sketched = spark.createDataFrame([(i, list(range(32)), bits) for i in range(10)],
+                                     "doc_id long, bands array<int>, signature array<long>")
+    sets = spark.createDataFrame([(i, bytearray(other if i == 9 else same)) for i in range(10)], "doc_id long, shingles binary")
+    members = spark.createDataFrame([(i, 0, 0 if i < 7 else i) for i in range(10)], "doc_id long, family long, component long")
+    links = near_duplicates.links_across(members, sketched, sets, 0.7, 80).collect()
+    assert sorted((r.a, r.b) for r in links) == sorted((a, b) for b in (7, 8) for a in range(b))
 
 
 def test_signature_estimate(spark):

@@ -7,9 +7,10 @@ corrected for chance agreement, and the pairs that may reach the threshold are
 confirmed on the full sets.
 
 Documents with equal sets are one class from the start. Within a band's bucket, its
-best-connected member is compared with the others, which joins nearly all of a group;
-members that stay apart are then compared with the rest of their bucket in blocks, of
-which only likely links leave the task.
+best-connected member is compared with the others, which joins nearly all of a group.
+Documents that buckets connect form a family; members that stay outside its largest
+group are then compared with the rest of the family in blocks, of which only confirmed
+links leave the task.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ PER_LONG = 64 // LOW_BITS
 CHANCE = 0.5 ** LOW_BITS
 # Pairs estimated this far under the threshold are dropped: about four standard errors.
 MARGIN = 0.15
-BLOCK_ROWS = 2048
+BLOCK_ROWS = 512
 REMEMBERED_WORDS = 500_000
 
 MULTIPLIERS = np.random.default_rng(5).integers(1, 1 << 63, HASHES, dtype=np.uint64) | np.uint64(1)
@@ -119,29 +120,36 @@ def estimate(left: str, right: str) -> Column:
     return (agree - CHANCE) / (1 - CHANCE)
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
-    """The pairs (a, b) of doc_ids whose full shingle sets are similar enough."""
-    wanted = broadcast_within(stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "pair-members"), 16)
-    texts = docs.join(wanted, "doc_id", "left_semi").select("doc_id", "text")
+def full_sets(docs: DataFrame, members: DataFrame, shingle_words: int) -> DataFrame:
+    """(doc_id, shingles): the whole shingle sets of the documents listed in ``members``."""
 
-    def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": [
                 shingle_set(t, shingle_words, hashes).tobytes() for t in batch["text"]]})
 
+    texts = docs.join(broadcast_within(members, 16), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return stored(texts.select("doc_id", "text").mapInPandas(sets, "doc_id long, shingles binary"), "shingle-sets")
+
+
+def are_similar(one: np.ndarray, others: list[np.ndarray], min_percent: int) -> np.ndarray:
+    """Whether ``one`` set shares enough of its union with each of ``others`` (all sorted and not empty)."""
+    sizes = np.array([len(o) for o in others])
+    values = np.concatenate(others)
+    hits = one[np.minimum(np.searchsorted(one, values), len(one) - 1)] == values
+    both = np.add.reduceat(hits.astype(np.int64), np.cumsum(sizes) - sizes)
+    return 100 * both >= min_percent * (len(one) + sizes - both)
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """The pairs (a, b) of doc_ids whose full shingle sets are similar enough."""
+
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        answers, last, x = [], None, None
-        for a, b in zip(left, right):
-            if a is not last:
-                last, x = a, np.frombuffer(a, dtype=np.uint64)
-            y = np.frombuffer(b, dtype=np.uint64)
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            answers.append(100 * both >= min_percent * (len(x) + len(y) - both))
-        return pd.Series(answers, dtype=bool)
-
-    sets = stored(texts.mapInPandas(full_sets, "doc_id long, shingles binary"), "shingle-sets")
+        as_set = lambda raw: np.frombuffer(raw, dtype=np.uint64)
+        return pd.Series([bool(are_similar(as_set(a), [as_set(b)], min_percent)[0]) for a, b in zip(left, right)], dtype=bool)
+
     left, right = (sets.select(F.col("doc_id").alias(k), F.col("shingles").alias(f"set_{k}")) for k in ("a", "b"))
     return stored(pairs.join(left, "a").join(right, "b").where(similar("set_a", "set_b")).select("a", "b"), "links")
 
@@ -167,45 +175,45 @@ def components(links: DataFrame) -> DataFrame:
                         .select("node", F.coalesce("to", "component").alias("component")), "components")
 
 
-def likely_links(buckets: DataFrame, classes: DataFrame, least: float) -> DataFrame:
-    """Likely links between members of a bucket that are not yet in one component.
+def links_across(members: DataFrame, sketched: DataFrame, sets: DataFrame, least: float, min_percent: int) -> DataFrame:
+    """Links between documents that share a band but are not yet in one component.
 
-    ``buckets`` holds (band, key, doc_id, component). In each bucket the members outside its
+    ``members`` holds (doc_id, family, component). In each family the members outside its
     largest component ask all others. Both sides are dealt into blocks, so a task
-    holds two blocks of a bucket, whatever its size.
+    holds two blocks of a family, whatever its size.
     """
-    sizes = stored(buckets.groupBy("band", "key", "component").agg(F.count("*").alias("n")), "bucket-parts")
-    parts = sizes.groupBy("band", "key").agg(
-        F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("parts"), F.sum("n").alias("members"))
-    open_buckets = stored(parts.where("parts > 1").drop("parts"), "open-buckets")
+    sizes = stored(members.groupBy("family", "component").agg(F.count("*").alias("n")), "family-parts")
+    parts = sizes.groupBy("family").agg(F.max(F.struct("n", "component"))["component"].alias("main"),
+                                        F.count("*").alias("parts"), F.sum("n").alias("members"))
     blocks = F.ceil(F.col("members") / BLOCK_ROWS).cast("int")
-    rows = (buckets.join(broadcast_within(open_buckets, 40), ["band", "key"])
-            .join(classes.select("doc_id", "bands", "signature"), "doc_id")
-            .select("band", "key", "doc_id", "component", "main", "bands", "signature", blocks.alias("blocks"),
-                    F.pmod(F.xxhash64("doc_id"), blocks).cast("int").alias("own")))
-    rows = stored(rows, "open-members")
+    split = stored(parts.where("parts > 1").select("family", "main", blocks.alias("blocks")), "split-families")
+    rows = (members.join(broadcast_within(split, 32), "family")
+            .join(sketched.select("doc_id", "bands", "signature"), "doc_id").join(sets, "doc_id")
+            .withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")))
+    rows = stored(rows, "split-members")
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     asking = rows.where("component != main").select("*", F.col("own").alias("asks"), every.alias("block"))
     asked = rows.select("*", F.col("own").alias("block"), every.alias("asks"))
 
     def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        out: list[pd.DataFrame] = []
+        links: list[tuple[int, int]] = []
         if len(left) and len(right):
-            band = int(left["band"].iloc[0])
             ids, group = right["doc_id"].to_numpy(), right["component"].to_numpy()
             bands, bits = np.stack(right["bands"]), np.stack(right["signature"]).view(np.uint64)
-            main = right["main"].to_numpy()
-            for doc_id, component, own_bands, signature in zip(left["doc_id"], left["component"], left["bands"], left["signature"]):
-                agree = agreeing(bits, np.asarray(signature).view(np.uint64))
-                # A pair is reported by the first band it shares, and once if both members ask.
-                first = (bands == own_bands).argmax(axis=1) == band
-                near = first & (group != component) & ((agree - CHANCE) / (1 - CHANCE) >= least) & ((group == main) | (ids > doc_id))
-                if near.any():
-                    out.append(pd.DataFrame({"a": np.minimum(doc_id, ids[near]), "b": np.maximum(doc_id, ids[near])}))
-        return pd.concat(out) if out else pd.DataFrame({"a": [], "b": []})
-
-    keys = ["band", "key", "asks", "block"]
-    return asking.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(compare, "a long, b long")
+            in_main = group == right["main"].to_numpy()
+            shingles = [np.frombuffer(s, dtype=np.uint64) for s in right["shingles"]]
+            for one in left.itertuples():
+                agree = agreeing(bits, np.asarray(one.signature).view(np.uint64))
+                likely = (group != one.component) & ((agree - CHANCE) / (1 - CHANCE) >= least)
+                # Where both members ask, the smaller one's question is enough.
+                near = np.flatnonzero(likely & (in_main | (ids > one.doc_id)) & (bands == one.bands).any(axis=1))
+                if len(near):
+                    found = are_similar(np.frombuffer(one.shingles, dtype=np.uint64), [shingles[k] for k in near], min_percent)
+                    links += [(min(one.doc_id, i), max(one.doc_id, i)) for i in ids[near[found]].tolist()]
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    keys = ["family", "asks", "block"]
+    return stored(asking.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(compare, "a long, b long"), "links")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
@@ -235,16 +243,19 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     pairs = (buckets.join(broadcast_within(stored(heads, "bucket-heads"), 24), ["band", "key"])
              .select(F.least("doc_id", -F.col("minus")).alias("a"), F.greatest("doc_id", -F.col("minus")).alias("b"))
              .where("a != b").distinct())
+    pairs = stored(pairs, "bucket-pairs")
     bits = lambda k: classes.select(F.col("doc_id").alias(k), F.col("signature").alias(f"bits_{k}"))
     likely = pairs.join(bits("a"), "a").join(bits("b"), "b").where(estimate("bits_a", "bits_b") >= least).select("a", "b")
-    links = confirmed(stored(likely, "likely-pairs"), docs, shingle_words, min_percent)
+    sets = full_sets(docs, ranks.select("doc_id"), shingle_words)
+    links = confirmed(likely, sets, min_percent)
 
     found = components(links)
-    placed = buckets.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "band", "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    more = stored(likely_links(stored(placed, "placed"), classes, least).distinct(), "likely-pairs")
+    family = components(pairs).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
+    placed = family.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "doc_id", "family", F.coalesce("component", "doc_id").alias("component"))
+    more = links_across(stored(placed, "placed"), classes, sets, least, min_percent)
     if not more.isEmpty():
-        found = components(links.unionByName(confirmed(more, docs, shingle_words, min_percent)))
+        found = components(links.unionByName(more))
 
     members = same.join(found.select(F.col("node").alias("class_id"), "component"), "class_id", "left").select(
         "digest", F.coalesce("component", "class_id").alias("component"))
