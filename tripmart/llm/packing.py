@@ -9,68 +9,56 @@ partitions is simply described by the pieces from both.
 
 from __future__ import annotations
 
+import base64
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.common import read_table, stored
-from tripmart.llm.token_counts import SPACE
 
-VOCABULARY = "byte_bpe_50k.json"
+VOCABULARY = "byte_bpe_50k.tiktoken"
 WINDOW_TOKENS = 1024
 END_OF_DOCUMENT = 0
-REMEMBERED_WORDS = 400_000
 # Rows handed to Python at once hold whole texts, so batches are cut by bytes of ids.
 FLUSH_BYTES = 16 << 20
 
-# White space stays with the word after it. Byte-level encoding never looks further.
-CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+# How byte-level vocabularies of this kind split a text before merging.
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"
 
 STREAM = "doc_id long, part int, part_start long, doc_tokens long, ids binary"
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long, ids binary")
 
 
-class Encoder:
-    """Ids of texts under a byte-level vocabulary, remembered per chunk as uint16 or uint32 bytes."""
+def text_encoding(ranks_path: str) -> tiktoken.Encoding:
+    """The encoding of a file of base64 byte strings and their ranks.
 
-    def __init__(self, vocabulary_path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_file(vocabulary_path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        chunks = CHUNK.findall(text)
-        new = list({c for c in chunks if c not in self.known})
-        if new:
-            if len(self.known) + len(new) > REMEMBERED_WORDS:
-                self.known.clear()
-                new = list(set(chunks))
-            for chunk, e in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                self.known[chunk] = np.array(e.ids, dtype="<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, chunks))
+    The special string that ends texts has the id after the last rank.
+    """
+    with open(ranks_path, "rb") as f:
+        ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, f)}
+    return tiktoken.Encoding("ranks", pat_str=WORD_PATTERN, mergeable_ranks=ranks,
+                             special_tokens={END_OF_TEXT: len(ranks)})
 
 
-def encoded(docs: DataFrame, vocabulary_path: str) -> DataFrame:
+def encoded(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Each document's ids (with the end mark) and its place in its partition's stream."""
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part, position = Encoder(vocabulary_path), TaskContext.get().partitionId(), 0
+        encoding, part, position = text_encoding(ranks_path), TaskContext.get().partitionId(), 0
         end = np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
         for batch in batches:
             rows, held = [], 0
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encoder.encode(text or "") + end
+                ids = encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes() + end
                 rows.append((doc_id, part, position, len(ids) // 4, ids))
                 position += len(ids) // 4
                 held += len(ids)
@@ -99,15 +87,16 @@ def cut(batches: Iterator[pd.DataFrame], window: int) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=names)
 
 
-def pack(docs: DataFrame, vocabulary_path: str, window: int = WINDOW_TOKENS) -> DataFrame:
+def pack(docs: DataFrame, ranks_path: str, window: int = WINDOW_TOKENS) -> DataFrame:
     """The pieces of ``docs`` in windows of ``window`` tokens, with their ids.
 
+    ``ranks_path`` names the vocabulary's rank file, at the same path on every executor.
     A null text counts as empty: its only token is the end mark. Repeated rows are
     packed as often as they occur. A document longer than a window is cut as often as
     needed. An empty table gives no pieces. The encoded stream is stored once, so
     places in it are the same for every later read.
     """
-    stream = stored(encoded(docs, vocabulary_path), "token-stream")
+    stream = stored(encoded(docs, ranks_path), "token-stream")
     totals = stream.groupBy("part").agg(F.sum("doc_tokens").alias("total"))
     # One row per partition of the input, however many documents there are.
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
