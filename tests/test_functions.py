@@ -80,3 +80,8 @@ def test_wall_clock_conversions_ignore_daylight_saving(spark):
                                          dt.datetime(2025, 3, 9, 2), dt.datetime(2025, 3, 9, 2)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_nan_amount_has_no_cents(spark):
+    df = spark.createDataFrame([(float("nan"),), (1.25,), (None,)], "a double")
+    assert [r[0] for r in df.select(cents(df["a"])).collect()] == [None, 125, None]

@@ -2,9 +2,11 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import HAND_ZONES, raw_trips, raw_zones, trip
+from tripmart.plans import incremental
 from tripmart.plans.incremental import append_trip_file
 from tripmart.plans.warehouse import build_star
 from tripmart.sources.tables import read_table
@@ -38,3 +40,27 @@ def test_append_keeps_ids_and_is_idempotent(spark, tmp_path):
     new_times = time_dim.where(F.col("time_id") >= 4).orderBy("time_id").collect()
     assert [(r.day, r.hour, r.minute) for r in new_times] == [(2, 7, 0), (2, 7, 5), (15, 8, 30)]
     assert fact.where(F.col("pickup_time_id").isNull() | F.col("dropoff_time_id").isNull()).count() == 0
+
+
+def test_append_resumes_after_a_half_written_append(spark, tmp_path, monkeypatch):
+    """Stopped with some rows of either table written, the rerun adds the others with their own ids."""
+    root = str(tmp_path)
+    build = build_star(spark, raw_trips(spark, FIRST), raw_zones(spark, HAND_ZONES), root, stamp=dt.datetime(2024, 2, 1))
+    args = (spark, build.star.root, raw_trips(spark, LATER), "later.parquet", build.period, f"{root}/later")
+    whole = incremental._append_missing
+
+    def half(rows, path, key):
+        whole(rows.where(F.col(key) % 2 == 1), path, key)
+        if key == stop_at:
+            raise RuntimeError("stopped")
+        whole(rows, path, key)
+
+    for stop_at in ("time_id", "trip_id"):
+        with monkeypatch.context() as m:
+            m.setattr(incremental, "_append_missing", half)
+            with pytest.raises(RuntimeError):
+                append_trip_file(*args)
+    assert append_trip_file(*args).applied and not append_trip_file(*args).applied
+    fact, times = (read_table(spark, f"{build.star.root}/{t}") for t in ("trips_fact", "time_dim"))
+    assert sorted(r.trip_id for r in fact.collect()) == list(range(5))
+    assert sorted(r.time_id for r in times.collect()) == list(range(7))

@@ -6,9 +6,11 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.helpers import raw_trips, trip
 from tripmart.operators.period import Period
+from tripmart.sources import commits
 from tripmart.streaming import aggregates, ingest, staging
 
 FIRST = [
@@ -89,3 +91,46 @@ def test_hourly_zone_counts_include_late_rows(spark, run):
            for r in aggregates.hourly_zone_result(spark, run["hourly"]).collect()}
     assert got == {(dt.datetime(2024, 1, 15, 8), 1): 3, (dt.datetime(2024, 1, 15, 8), 7): 1,
                    (dt.datetime(2024, 1, 16, 23), 1): 1, (dt.datetime(2024, 1, 2, 6), 1): 1}
+
+
+def test_stop_between_data_and_commit_record(spark, tmp_path, monkeypatch):
+    """An attempt that wrote its rows but no record is never read; the restart adds each row once."""
+    paths = {k: str(tmp_path / k) for k in ["landing", "store", "staging", "daily", "ck1", "ck2", "ck3"]}
+    _land(spark, FIRST, f"{paths['landing']}/first")
+    jobs = [lambda: ingest.ingest_landed_trips(spark, paths["landing"], paths["store"], paths["ck1"]),
+            lambda: staging.stage_trips_continuously(spark, paths["store"], paths["staging"], paths["ck2"], "2024-01-01"),
+            lambda: aggregates.run_daily_revenue(spark, paths["staging"], paths["daily"], paths["ck3"])]
+
+    def stop(*_):
+        raise RuntimeError("stopped before the record")
+
+    for start in jobs:
+        with monkeypatch.context() as m:
+            m.setattr(commits, "record_commit", stop)
+            with pytest.raises(StreamingQueryException):
+                start().awaitTermination()
+        for _ in range(2):
+            start().awaitTermination()
+    assert ingest.raw_store(spark, paths["store"]).count() == len(FIRST)
+    assert staging.staged_trips(spark, paths["staging"]).count() == 4
+    assert aggregates.daily_revenue_result(spark, paths["daily"]).agg({"total_trips": "sum"}).first()[0] == 4
+
+
+def test_hours_of_an_earlier_month_stay_open(spark, tmp_path):
+    """Trips of March that arrive after April's still count in their own hour."""
+    staged, sink, checkpoint = (str(tmp_path / k) for k in ["staged", "hourly", "ck"])
+    for batch, month in enumerate(["2024-04", "2024-03"]):
+        rows = raw_trips(spark, [trip(f"{month}-05 08:00:00", f"{month}-05 08:10:00", 10.0)])
+        cleaned = staging.clean_raw_rows(rows.toDF(*[c.lower() for c in rows.columns]).selectExpr("*", "'f' AS source_file"),
+                                         Period.of(f"{month}-01"))
+        commits.write_version(cleaned, staged, batch)
+        aggregates.run_hourly_zone_counts(spark, staged, sink, checkpoint).awaitTermination()
+    hours = {r.window_start: r.total_trips for r in aggregates.hourly_zone_result(spark, sink).collect()}
+    assert hours == {dt.datetime(2024, 4, 5, 8): 1, dt.datetime(2024, 3, 5, 8): 1}
+
+
+def test_unknown_layout_stops_the_load(spark, tmp_path):
+    path = str(tmp_path / "odd")
+    raw_trips(spark, FIRST).withColumnRenamed("fare_amount", "fare").coalesce(1).write.parquet(path)
+    with pytest.raises(ValueError, match="declared trip file layouts"):
+        ingest.read_aligned(spark, [path])

@@ -15,8 +15,8 @@ MONEY = "decimal(18,2)"
 
 
 def cents(amount: Column) -> Column:
-    """A two-decimal amount as whole hundredths (long)."""
-    return F.round(amount * 100).cast("long")
+    """A two-decimal amount as whole hundredths (long); NULL for NaN."""
+    return F.round(F.nanvl(amount, F.lit(None).cast("double")) * 100).cast("long")
 
 
 def hundredths_to_decimal(hundredths: Column) -> Column:

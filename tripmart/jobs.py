@@ -33,11 +33,11 @@ from tripmart.sources.tables import read_table, write_table
 
 TRIPS, LATE_TRIPS, ZONES = "trip_records.parquet", "late_trip_records.parquet", "zone_lookup.parquet"
 
-_builds: dict[tuple[str, str], WarehouseBuild] = {}
+_builds: dict[tuple, WarehouseBuild] = {}
 
 
 def trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_trip_file(spark, f"{source_dir}/{TRIPS}")
+    return read_trip_file(spark, f"{source_dir}/{TRIPS}", align=True)
 
 
 def late_trips(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -48,9 +48,15 @@ def zones(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_zone_file(spark, f"{source_dir}/{ZONES}")
 
 
+def _files(table: DataFrame) -> list[tuple]:
+    """Name, size and time of each file of a table, from the folder listing."""
+    listed = table.sparkSession.read.format("binaryFile").load(table.inputFiles())
+    return sorted(tuple(r) for r in listed.select("path", "length", "modificationTime").collect())
+
+
 def warehouse(spark: SparkSession, source_dir: str) -> WarehouseBuild:
-    """The star built from ``source_dir``, built once per application."""
-    key = (spark.sparkContext.applicationId, source_dir)
+    """The star built from ``source_dir``, built once per application and state of its files."""
+    key = (spark.sparkContext.applicationId, *_files(trips(spark, source_dir)), *_files(zones(spark, source_dir)))
     if key not in _builds:
         _builds[key] = build_star(spark, trips(spark, source_dir), zones(spark, source_dir),
                                   new_run_dir(spark, "warehouse"))

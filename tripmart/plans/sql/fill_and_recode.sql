@@ -1,6 +1,6 @@
 SELECT CASE WHEN VendorID = 6 THEN 2 ELSE VendorID END AS vendor_id,
        tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
-       passenger_count, trip_distance,
+       coalesce(passenger_count, 1) AS passenger_count, trip_distance,
        CASE WHEN RatecodeID IS NULL OR RatecodeID = 99 THEN 1 ELSE RatecodeID END AS rate_code_id,
        coalesce(store_and_fwd_flag, 'N') AS store_and_fwd_flag,
        PULocationID AS pu_location_id, DOLocationID AS do_location_id,

@@ -25,7 +25,7 @@ from tripmart.sources.tables import records_per_file, write_table
 PICKUP, DROPOFF = "pickup_datetime", "dropoff_datetime"
 
 # NULL stand-ins and sentinel recodes of the cleaned trip codes.
-TRIP_FILLS = {"rate_code_id": 1, "store_and_fwd_flag": "N"}
+TRIP_FILLS = {"passenger_count": 1, "rate_code_id": 1, "store_and_fwd_flag": "N"}
 TRIP_RECODES = {"rate_code_id": {99: 1}, "vendor_id": {6: 2}, "payment_type_id": {0: 5}}
 
 ZONE_TEXT_COLUMNS = ["borough", "zone", "service_zone"]
