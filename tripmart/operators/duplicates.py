@@ -12,13 +12,9 @@ from tripmart.operators.lookups import bounded_broadcast
 
 # Distinct row hashes of the smaller side are broadcast up to this many.
 MAX_BROADCAST_HASHES = 20_000_000
-# Below this many rows whole rows are grouped directly: the hash pass would cost
-# more than the shuffle it saves.
-HASH_PREFILTER_MIN_ROWS = 50_000_000
 
 
-def duplicate_groups(df: DataFrame, count_col: str = "copies",
-                     prefilter_min_rows: int = HASH_PREFILTER_MIN_ROWS) -> DataFrame:
+def duplicate_groups(df: DataFrame, count_col: str = "copies") -> DataFrame:
     """One row per distinct whole row occurring at least twice, with its count.
 
     Equality treats NULLs as equal and compares doubles by value. Most rows are
@@ -27,17 +23,12 @@ def duplicate_groups(df: DataFrame, count_col: str = "copies",
     map-side combining, so one row repeated across a third of the table costs
     one record per task); only rows whose hash occurs more than once are then
     grouped exactly on all columns. Equal rows always share a hash, so nothing
-    is missed; hash collisions are removed by the exact grouping. Tables under
-    ``prefilter_min_rows`` rows are grouped directly.
+    is missed; hash collisions are removed by the exact grouping.
     """
     cols = df.columns
-    if df.count() < prefilter_min_rows:
-        return (df.groupBy(*[F.col(f"`{c}`") for c in cols])
-                .agg(F.count("*").alias(count_col))
-                .where(F.col(count_col) > 1))
     hashed = df.withColumn("_h", _row_hash(df))
     repeated = (hashed.groupBy("_h").agg(F.count("*").alias("_n"))
-                .where(F.col("_n") > 1).select("_h"))
+                .where(F.col("_n") > 1).select("_h").checkpoint())
     candidates = hashed.join(bounded_broadcast(repeated, MAX_BROADCAST_HASHES), "_h", "left_semi")
     return (candidates.groupBy(*[F.col(f"`{c}`") for c in cols])
             .agg(F.count("*").alias(count_col))
@@ -67,10 +58,9 @@ def rows_found_in(probe: DataFrame, reference: DataFrame) -> DataFrame:
     column-by-column comparison.
     """
     cols = probe.columns
-    probe_hashes = probe.select(_row_hash(probe).alias("_h")).distinct()
+    probe_hashes = probe.select(_row_hash(probe).alias("_h")).distinct().checkpoint()
     candidates = (reference.withColumn("_h", _row_hash(reference))
-                  .join(bounded_broadcast(probe_hashes, MAX_BROADCAST_HASHES), "_h", "left_semi")
-                  .distinct())
+                  .join(bounded_broadcast(probe_hashes, MAX_BROADCAST_HASHES), "_h", "left_semi"))
     keyed_probe = probe.withColumn("_h", _row_hash(probe))
     cond = reduce(lambda a, b: a & b,
                   [keyed_probe[f"`{c}`"].eqNullSafe(candidates[f"`{c}`"]) for c in cols],

@@ -21,9 +21,6 @@ from pyspark.sql import functions as F
 from tripmart.plans.star import Star
 
 CATEGORIES = ["pickup_location_id", "dropoff_location_id", "hour_of_day", "rate_code_id"]
-# Distances above this many miles are meter errors; the feature saturates there
-# so one absurd value cannot dominate the fit (the trip itself is kept).
-DISTANCE_CAP_MILES = 200.0
 HOLDOUT_BUCKETS, HOLDOUT_BUCKET = 5, 0
 
 
@@ -40,7 +37,7 @@ def fare_features(star: Star) -> DataFrame:
     hours = star.lookup("time_dim", F.col("time_id").alias("pickup_time_id"),
                         F.col("hour").alias("hour_of_day"))
     trips = star.trips_fact.join(hours, "pickup_time_id", "left")
-    distance = F.least(F.greatest(F.col("trip_distance"), F.lit(0.0)), F.lit(DISTANCE_CAP_MILES))
+    distance = F.greatest(F.col("trip_distance"), F.lit(0.0))
     return trips.select(
         "trip_id", "total_amount",
         *[F.coalesce(F.col(c).cast("int"), F.lit(0)).alias(c) for c in CATEGORIES],
@@ -55,7 +52,7 @@ def _pipeline() -> Pipeline:
         OneHotEncoder(inputCols=CATEGORIES, outputCols=encoded, handleInvalid="keep"),
         VectorAssembler(inputCols=encoded + ["distance", "log_distance"], outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="total_amount", predictionCol="prediction",
-                         regParam=0.01, elasticNetParam=0.0, solver="normal"),
+                         regParam=0.01, loss="huber", solver="l-bfgs"),
     ])
 
 

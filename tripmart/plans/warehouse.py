@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,12 @@ def staging_paths(root: str) -> tuple[str, str]:
     return f"{root}/staging/trips", f"{root}/staging/zones"
 
 
+def new_build(root: str) -> str:
+    """A folder of its own for one build under ``root``: a rerun, after a stop as well,
+    leaves earlier builds and the tables published from them as they are."""
+    return f"{root}/build-{uuid.uuid4().hex[:12]}"
+
+
 def warehouse_path(root: str) -> str:
     return f"{root}/warehouse"
 
@@ -63,6 +70,16 @@ def build_star(spark: SparkSession, raw_trips: DataFrame, raw_zones: DataFrame,
     return WarehouseBuild(root, period, staged, zones, star)
 
 
+def same_layout(spark: SparkSession, database: str, name: str) -> bool:
+    """Whether the published table ``name`` is an external Parquet table with today's columns."""
+    if not spark.catalog.tableExists(f"{database}.{name}"):
+        return False
+    about = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED `{database}`.`{name}`").collect()}
+    columns = [(f.name, f.dataType) for f in spark.table(f"`{database}`.`{name}`").schema.fields]
+    return (about.get("Type") == "EXTERNAL" and about.get("Provider", "").lower() == "parquet"
+            and columns == [(f.name, f.dataType) for f in WAREHOUSE_SCHEMAS[name].fields])
+
+
 def publish_to_catalog(star: Star, database: str, location: str | None = None) -> DataFrame:
     """Point the six star tables of ``database`` (created if absent, at
     ``location`` when given) at this build's files; every other table there is
@@ -71,7 +88,8 @@ def publish_to_catalog(star: Star, database: str, location: str | None = None) -
     The tables are external: publishing registers the written, checked files
     (``CREATE TABLE ... LOCATION``, or ``ALTER TABLE ... SET LOCATION`` for a table
     already published), so it copies no data, takes a moment per table and never
-    deletes the files of an earlier build.
+    deletes the files of an earlier build. A published table with other columns or
+    another format is dropped from the catalog and registered anew.
     """
     if star.root is None:
         raise ValueError("write the star (Star.write or build_star) before publishing it")
@@ -82,10 +100,11 @@ def publish_to_catalog(star: Star, database: str, location: str | None = None) -
     spark.sql(create)
     for name in LOAD_ORDER:
         qualified, path = f"`{database}`.`{name}`", f"{star.root}/{name}"
-        if spark.catalog.tableExists(f"{database}.{name}"):
+        if same_layout(spark, database, name):
             spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
             spark.sql(f"REFRESH TABLE {qualified}")
         else:
+            spark.sql(f"DROP TABLE IF EXISTS {qualified}")
             spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
     frames = [spark.table(f"`{database}`.`{name}`").agg(F.count("*").alias("row_count"))
               .select(F.lit(name).alias("table_name"), "row_count") for name in LOAD_ORDER]
@@ -105,7 +124,7 @@ def warehouse_build(spark: SparkSession, raw_trips: DataFrame, raw_zones: DataFr
     rebuilds the same tables (apart from the load stamp); a failed check leaves
     whatever was published before untouched.
     """
-    build = build_star(spark, raw_trips, raw_zones, root, period, stamp)
+    build = build_star(spark, raw_trips, raw_zones, new_build(root), period, stamp)
     counts = build.star.row_counts
     violations = {r["table_name"]: r["violations"] for r in violations_per_table(build.star).collect()}
     rows = [(name, counts[name], int(violations.get(name, 0) or 0)) for name in WAREHOUSE_SCHEMAS]
