@@ -155,8 +155,9 @@ def single_windows(s: Stretch, batch: pd.DataFrame) -> dict[str, np.ndarray]:
     heads = run_heads(s.row)
     for r, lo, hi in zip(s.row[heads], heads, np.append(heads[1:], len(s.row))):
         for mark in batch["marks"].iloc[r]:
-            at = mark["start"] - place[lo]
-            wanted[lo + max(at, 0):max(lo, min(lo + at + mark["windows"], hi))] = True
+            start, windows = divmod(int(mark), 2 * BLOCK)  # both in one number, to keep the lists short
+            at = start - place[lo]
+            wanted[lo + max(at, 0):max(lo, min(lo + at + windows, hi))] = True
     return {"name": s.names(s.starts[wanted], s.window), "row": s.row[wanted], "start": place[wanted].astype(np.int32)}
 
 
@@ -187,7 +188,7 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     undecided = covers.groupBy("core").agg(F.count("*").alias("covers"), F.min("n").alias("least")).where(
         "covers > 1 and least = 1").select("core")
     open_blocks = covers.join(broadcast_within(stored(undecided, "undecided-cores"), 16), "core", "left_semi").select("one.*")
-    marked = with_marks(texts, open_blocks, F.struct("start", "windows"), 32)
+    marked = with_marks(texts, open_blocks, F.col("start").cast("long") * (2 * BLOCK) + F.col("windows"), 8)
     singles = stored(scan(marked, single_windows, "name long, doc_id long, start int"), "single-windows")
     found = singles.join(repeated_names(singles, "name"), "name", "left_semi")
     return decided.unionByName(found.select("doc_id", "start", F.lit(1).alias("windows")))
