@@ -18,12 +18,13 @@ from tripmart.functions.calendar import calendar_columns, seconds_between, whole
 from tripmart.operators import cleaning
 from tripmart.operators.keys import ids_by_file_position
 from tripmart.operators.lookups import known_keys, lookup_key
-from tripmart.plans import analytics, checks, quality
+from tripmart.plans import analytics, checks, months, movements, quality
 from tripmart.plans import staging as stg
 from tripmart.plans.dimensions import trip_seconds
-from tripmart.plans.facts import attach_time_ids
+from tripmart.plans.facts import attach_time_ids, store_by_pickup_date
 from tripmart.plans.fare_model import save_fare_model, score_trips, train_fare_model
 from tripmart.plans.incremental import append_trip_file
+from tripmart.plans.restatement import restated_daily_revenue as restated_revenue
 from tripmart.plans.warehouse import (
     WarehouseBuild, build_star, publish_to_catalog, warehouse_build, warehouse_sql)
 from tripmart.session import new_run_dir
@@ -32,6 +33,7 @@ from tripmart.sources.raw import read_trip_file, read_zone_file
 from tripmart.sources.tables import read_table, write_table
 
 TRIPS, LATE_TRIPS, ZONES = "trip_records.parquet", "late_trip_records.parquet", "zone_lookup.parquet"
+MONTH_FILES = [TRIPS, "april_trip_records.parquet", "may_trip_records.parquet"]
 
 _builds: dict[tuple, WarehouseBuild] = {}
 
@@ -300,6 +302,45 @@ def _drop_in_process_database(spark: SparkSession, database: str) -> None:
         pass
 
 
+def zone_taxi_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return movements.zone_taxi_balance(_star(spark, source_dir))
+
+
+def daily_busy_taxis(spark: SparkSession, source_dir: str) -> DataFrame:
+    return movements.daily_busy_taxis(stage_trips(spark, source_dir))
+
+
+def trips_fact_by_pickup_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact stored in one folder per pickup date, read back."""
+    build = warehouse(spark, source_dir)
+    return store_by_pickup_date(build.star, f"{build.root}/trips_by_pickup_date")
+
+
+def restated_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the later delivery changes each day's published trips and revenue."""
+    build = warehouse(spark, source_dir)
+    return restated_revenue(build.staged_trips, trips(spark, source_dir), late_trips(spark, source_dir), build.period)
+
+
+# Several months in one warehouse.
+
+def _loaded_months(spark: SparkSession, source_dir: str) -> months.MonthlyWarehouse:
+    root = new_run_dir(spark, "months")
+    for name in MONTH_FILES:
+        raw = read_trip_file(spark, f"{source_dir}/{name}", align=True)
+        months.load_month(spark, root, raw, zones(spark, source_dir))
+    return months.read_months(spark, root)
+
+
+def multi_month_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every cleaned trip of the three monthly files, from one warehouse."""
+    return months.trips_of_all_months(_loaded_months(spark, source_dir))
+
+
+def monthly_trend_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
+    return months.monthly_trend_by_zone(_loaded_months(spark, source_dir))
+
+
 # SQL over the published star.
 
 # A question asked in SQL text with chained common table expressions: revenue

@@ -48,8 +48,9 @@ def _row_hash(df: DataFrame) -> F.Column:
     return F.xxhash64(*[_hashable(df, c) for c in df.columns if c != "_h"])
 
 
-def rows_found_in(probe: DataFrame, reference: DataFrame) -> DataFrame:
-    """Rows of ``probe`` equal (NULL-safe, all columns) to some row of ``reference``.
+def rows_found_in(probe: DataFrame, reference: DataFrame, negate: bool = False) -> DataFrame:
+    """Rows of ``probe`` equal (NULL-safe, all columns) to some row of ``reference``,
+    or with ``negate`` the rows equal to none.
 
     Both sides must have the same column names and types. The reference side,
     usually much larger, is first narrowed to rows whose 64-bit hash occurs
@@ -65,4 +66,4 @@ def rows_found_in(probe: DataFrame, reference: DataFrame) -> DataFrame:
     cond = reduce(lambda a, b: a & b,
                   [keyed_probe[f"`{c}`"].eqNullSafe(candidates[f"`{c}`"]) for c in cols],
                   keyed_probe["_h"] == candidates["_h"])
-    return keyed_probe.join(candidates, cond, "left_semi").drop("_h")
+    return keyed_probe.join(candidates, cond, "left_anti" if negate else "left_semi").drop("_h")

@@ -10,7 +10,9 @@ from tripmart.operators.columns import conform_schema
 from tripmart.operators.keys import ids_by_file_position
 from tripmart.operators.lookups import bounded_broadcast, known_keys, lookup_key
 from tripmart.plans.dimensions import time_dim_seconds
+from tripmart.plans.star import Star
 from tripmart.schemas import TRIPS_FACT_SCHEMA
+from tripmart.sources.commits import latest_version, write_next_version
 
 
 def time_lookup(time_dim: DataFrame) -> DataFrame:
@@ -61,3 +63,17 @@ def trips_fact(staged: DataFrame, time_dim: DataFrame, location_dim: DataFrame,
     """
     numbered = ids_by_file_position(staged, "trip_id", start=first_trip_id)
     return fact_rows(numbered, time_dim, location_dim)
+
+
+def store_by_pickup_date(star: Star, table: str) -> DataFrame:
+    """Store the fact at ``table`` split by pickup date and return it read back, with ``pickup_date``.
+
+    A filter on ``pickup_date`` reads only the files of those dates. Rows are dealt out by
+    pickup time, so a busy date is written by several tasks and a task holds few dates.
+    Storing again adds a new version, which readers see in place of the one before.
+    """
+    dates = star.lookup("time_dim", F.col("time_id").alias("pickup_time_id"), F.col("date").alias("pickup_date"))
+    dated = star.trips_fact.join(dates, "pickup_time_id", "left").select(*star.trips_fact.columns, "pickup_date")
+    dealt = dated.repartitionByRange("pickup_date", "pickup_time_id", "trip_id")
+    write_next_version(dealt, table, ["pickup_date"])
+    return latest_version(star.trips_fact.sparkSession, table, dated.schema)
