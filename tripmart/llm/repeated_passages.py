@@ -170,7 +170,9 @@ def repeated_names(rows: DataFrame, name: str) -> DataFrame:
 def with_marks(texts: DataFrame, marks: DataFrame, value: Column, value_bytes: int) -> DataFrame:
     """The documents that have marks, each with the list of its own."""
     lists = stored(marks.groupBy("doc_id").agg(F.collect_list(value).alias("marks")), "marks")
-    return texts.join(broadcast_within(lists, 32 + value_bytes * F.size("marks")), "doc_id")
+    # Lists may be too long to broadcast where their ids are not: then only texts with marks are shuffled.
+    marked = texts.join(broadcast_within(lists.select("doc_id"), 16), "doc_id", "left_semi")
+    return marked.join(broadcast_within(lists, 32 + value_bytes * F.size("marks")), "doc_id")
 
 
 def repeated_windows(texts: DataFrame) -> DataFrame:
