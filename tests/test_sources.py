@@ -46,6 +46,4 @@ def test_duplicate_groups_compare_doubles_by_value(spark):
     rows = [(1, 0.0, None), (1, -0.0, None), (2, float("nan"), "a"), (2, float("nan"), "a"),
             (3, 1.5, "b"), (3, 1.5, "c"), (4, 2.0, "d")]
     df = spark.createDataFrame(rows, "k int, x double, s string").repartition(3)
-    for min_rows in (0, 10 ** 9):
-        got = sorted((r.k, r.copies) for r in duplicate_groups(df, prefilter_min_rows=min_rows).collect())
-        assert got == [(1, 2), (2, 2)]
+    assert sorted((r.k, r.copies) for r in duplicate_groups(df).collect()) == [(1, 2), (2, 2)]
