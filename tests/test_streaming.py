@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tests.helpers import raw_trips, trip
 from tripmart.operators.period import Period
 from tripmart.sources import commits
-from tripmart.streaming import aggregates, ingest, staging
+from tripmart.streaming import aggregates, distinct, ingest, staging
 
 FIRST = [
     trip("2024-01-15 08:10:00", "2024-01-15 08:20:00", 10.0),
@@ -134,3 +134,22 @@ def test_unknown_layout_stops_the_load(spark, tmp_path):
     raw_trips(spark, FIRST).withColumnRenamed("fare_amount", "fare").coalesce(1).write.parquet(path)
     with pytest.raises(ValueError, match="declared trip file layouts"):
         ingest.read_aligned(spark, [path])
+
+
+def test_trips_sent_again_are_kept_once(spark, tmp_path, monkeypatch):
+    landing, store, checkpoint = (str(tmp_path / k) for k in ["landing", "store", "checkpoint"])
+    swapped = trip("2024-01-15 08:10:00", "2024-01-15 08:20:00", 10.0, congestion_surcharge=None, Airport_fee=1.0)
+    catch_up = lambda: distinct.keep_distinct_trips(spark, landing, store, checkpoint).awaitTermination()
+    _land(spark, FIRST, f"{landing}/first")
+    with monkeypatch.context() as m:
+        m.setattr(commits, "record_commit", lambda *_: 1 / 0)
+        with pytest.raises(StreamingQueryException):
+            catch_up()
+    catch_up()
+    assert distinct.distinct_trips(spark, store).count() == 4
+    _land(spark, [*LATE, *FIRST, swapped, dict(swapped, congestion_surcharge=1.0, Airport_fee=None)], f"{landing}/late", drifted=True)
+    catch_up()
+    _land(spark, LATE, f"{landing}/late under another name")
+    catch_up()
+    catch_up()
+    assert distinct.distinct_trips(spark, store).count() == 4 + len(LATE) + 2

@@ -18,7 +18,7 @@ from tripmart.functions.calendar import calendar_columns, seconds_between, whole
 from tripmart.operators import cleaning
 from tripmart.operators.keys import ids_by_file_position
 from tripmart.operators.lookups import known_keys, lookup_key
-from tripmart.plans import analytics, checks, months, movements, quality
+from tripmart.plans import analytics, checks, demand_forecast, months, movements, quality
 from tripmart.plans import staging as stg
 from tripmart.plans.dimensions import trip_seconds
 from tripmart.plans.facts import attach_time_ids, store_by_pickup_date
@@ -310,6 +310,22 @@ def daily_busy_taxis(spark: SparkSession, source_dir: str) -> DataFrame:
     return movements.daily_busy_taxis(stage_trips(spark, source_dir))
 
 
+def _forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    build = warehouse(spark, source_dir)
+    if build.period is None:
+        raise ValueError(f"{source_dir} holds no trip, so there is no month to forecast")
+    return demand_forecast.zone_demand_forecast(build.staged_trips, build.staged_zones, build.period)
+
+
+def zone_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips per zone and hour of the month's last week, as they were and as the days before foretold."""
+    return _forecast(spark, source_dir).drop("zone_mean_trips")
+
+
+def zone_demand_forecast_errors(spark: SparkSession, source_dir: str) -> DataFrame:
+    return demand_forecast.forecast_errors(_forecast(spark, source_dir))
+
+
 def trips_fact_by_pickup_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact stored in one folder per pickup date, read back."""
     build = warehouse(spark, source_dir)

@@ -48,6 +48,16 @@ def _row_hash(df: DataFrame) -> F.Column:
     return F.xxhash64(*[_hashable(df, c) for c in df.columns if c != "_h"])
 
 
+def row_digest(df: DataFrame) -> F.Column:
+    """A 128-bit digest of a whole row, to recognise it later without its columns.
+
+    Rows equal by value, NULLs included, have equal digests. NULL fields are left out of the
+    digested text, where every value carries its column's name.
+    """
+    values = F.struct(*[_hashable(df, c).cast("string").alias(c) for c in df.columns])
+    return F.unhex(F.md5(F.to_json(values)))
+
+
 def rows_found_in(probe: DataFrame, reference: DataFrame, negate: bool = False) -> DataFrame:
     """Rows of ``probe`` equal (NULL-safe, all columns) to some row of ``reference``,
     or with ``negate`` the rows equal to none.
