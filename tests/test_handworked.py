@@ -10,9 +10,10 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import HAND_ZONES, raw_trips, raw_zones, trip
-from tripmart.plans import analytics, checks
+from tripmart.plans import analytics, checks, quality, staging
 from tripmart.plans.warehouse import build_star
 
 STAMP = dt.datetime(2024, 2, 3, 9, 0, 0)
@@ -116,6 +117,57 @@ def test_rate_code_revenue(build):
     assert rows == [("Standard rate", 6, D("24.50"))]
 
 
+def test_further_questions(build):
+    rows = lambda question: [tuple(r) for r in question(build.star).collect()]
+    new_year, monday, tuesday, last = d("2023-12-31"), d("2024-01-15"), d("2024-01-16"), d("2024-01-31")
+    # 10, 1, 15, 15, -1 and 10 whole minutes; the negative trip also takes a mile off the distance.
+    assert rows(analytics.monthly_kpi_summary) == [(6, D("147.00"), D("24.50"), D("1.50"), D("1.33"), D("8.33"))]
+    assert rows(analytics.top_zone_routes) == [(1, 2, 5, D("139.00")), (264, 265, 1, D("8.00"))]
+    assert rows(analytics.pickup_zone_demand) == [(1, 5, D("139.00"), D("83.33"), 1), (264, 1, D("8.00"), D("16.67"), 2)]
+    assert rows(analytics.daily_hourly_demand) == [
+        (new_year, 23, 1, D("9.00")), (monday, 8, 3, D("30.00")), (tuesday, 18, 1, D("8.00")), (last, 23, 1, D("100.00"))]
+    assert rows(analytics.daily_payment_mix) == [
+        (new_year, "Credit Card", 1, D("100.00")), (monday, "Credit Card", 2, D("66.67")),
+        (monday, "Unknown", 1, D("33.33")), (tuesday, "Credit Card", 1, D("100.00")), (last, "Credit Card", 1, D("100.00"))]
+    by_vendor = [(r[0], r[1], *r[3:]) for r in rows(analytics.vendor_daily_revenue)]
+    assert by_vendor == [
+        (new_year, 1, 1, D("9.00"), D("9.00")), (monday, 1, 2, D("20.00"), D("10.00")), (monday, 2, 1, D("10.00"), D("10.00")),
+        (tuesday, 1, 1, D("8.00"), D("8.00")), (last, 1, 1, D("100.00"), D("100.00"))]
+
+
+def test_anomalies(build):
+    found = {r.rule: (r.trips, r.share) for r in analytics.fact_anomaly_report(build.star).collect()}
+    assert {k: v for k, v in found.items() if v[0]} == {
+        "all_trips": (6, D("100.00")), "negative_duration": (1, D("16.67")), "negative_distance": (1, D("16.67"))}
+    assert len(found) == 7
+
+
+def test_dropped_trips_and_rule_counts(spark, build):
+    raw = raw_trips(spark, ROWS)
+    dropped = sorted((r.reject_reason, str(r.tpep_dropoff_datetime if "tpep_dropoff_datetime" in r else r.dropoff_datetime))
+                     for r in staging.trip_rejects(raw, build.period).collect())
+    assert dropped == [
+        ("fare", "2024-01-15 08:20:00"), ("passengers", "2024-01-16 12:05:00"), ("passengers", "2024-01-16 13:05:00"),
+        ("period", "2024-01-01 00:00:00"), ("period", "2024-01-01 00:10:00"), ("period", "2024-02-01 00:00:01")]
+    assert {r.rule: r.rows for r in staging.cleaning_rule_counts(raw).collect()} == {
+        "input_rows": 12, "fare_not_positive": 1, "passengers_not_positive": 2, "outside_period": 3, "kept_rows": 6,
+        "rate_code_null_filled": 1, "rate_code_99_recoded": 1, "flag_null_filled": 1, "vendor_6_recoded": 1, "payment_0_recoded": 1}
+
+
+def test_later_delivery_against_the_first(spark):
+    delivered = raw_trips(spark, ROWS)
+    later = raw_trips(spark, [ROWS[0], ROWS[0], ROWS[8], dict(ROWS[2], RatecodeID=1)])
+    later = later.toDF(*[c.lower() for c in later.columns]).withColumn("passenger_count", F.col("passenger_count").cast("double"))
+    assert tuple(quality.resent_trip_overlap(delivered, later).first()) == (4, 3, 1)
+    drift = {r.column_name: tuple(r)[2:] for r in quality.raw_trip_schema_check(
+        spark, {"later": later.drop("mta_tax").withColumn("note", F.lit("x"))}).collect()}
+    assert len(drift) == 20
+    assert drift["VendorID"] == ("int", "int", True, False, True)
+    assert drift["passenger_count"] == ("bigint", "double", True, True, False)
+    assert drift["mta_tax"] == ("double", None, False, False, False)
+    assert drift["note"][:3] == (None, "string", True)
+
+
 def test_clean_star_has_no_violations(build):
     assert {r.violations for r in checks.check_primary_keys(build.star).collect()} == {0}
     assert {r.violations for r in checks.check_foreign_keys(build.star).collect()} == {0}
