@@ -29,7 +29,7 @@ from tripmart.llm.common import broadcast_within, read_table, stored
 
 MIN_BYTES = 200
 GRAM = 64
-BLOCK = 16
+BLOCK = 32
 # Texts are worked through in stretches of this many bytes, however long they are.
 STRETCH = 1 << 18
 
@@ -121,12 +121,6 @@ def scan(texts: DataFrame, rows: Callable[[Stretch, pd.DataFrame], dict[str, np.
     return texts.mapInPandas(each, schema)
 
 
-def anchor_grams(s: Stretch, batch: pd.DataFrame) -> dict[str, np.ndarray]:
-    anchors = s.anchors()
-    heads = run_heads(anchors)
-    return {"gram": s.grams[anchors[heads]]}
-
-
 def placed_anchor_grams(s: Stretch, batch: pd.DataFrame) -> dict[str, np.ndarray]:
     anchors = s.anchors()
     heads = run_heads(anchors)
@@ -136,10 +130,11 @@ def placed_anchor_grams(s: Stretch, batch: pd.DataFrame) -> dict[str, np.ndarray
 def window_blocks(s: Stretch, batch: pd.DataFrame) -> dict[str, np.ndarray]:
     """Blocks of windows whose anchor is listed in the batch's ``marks``."""
     anchors = s.anchors()
-    place = anchors + s.shift
+    runs = run_heads(anchors)
     marked = np.concatenate([np.stack([np.full(len(m), r), m]) for r, m in enumerate(batch["marks"])], axis=1)
     key = lambda row, at: (row.astype(np.int64) << 40) + at
-    repeated = np.isin(key(s.row, place), key(marked[0], marked[1]))
+    listed = np.isin(key(s.row[runs], anchors[runs] + s.shift[runs]), key(marked[0], marked[1]))
+    repeated = np.repeat(listed, np.diff(np.append(runs, len(anchors))))
     starts, anchors, row, shift = s.starts[repeated], anchors[repeated], s.row[repeated], s.shift[repeated]
     block = (anchors - starts) // BLOCK
     heads = run_heads(anchors, block)
@@ -177,8 +172,8 @@ def with_marks(texts: DataFrame, marks: DataFrame, value: Column, value_bytes: i
 
 def repeated_windows(texts: DataFrame) -> DataFrame:
     """(doc_id, start, windows): runs of window starts whose string occurs more than once."""
-    grams = repeated_names(scan(texts, anchor_grams, "gram long"), "gram")
-    anchors = scan(texts, placed_anchor_grams, "gram long, doc_id long, at int").join(grams, "gram", "left_semi")
+    anchors = stored(scan(texts, placed_anchor_grams, "gram long, doc_id long, at int"), "anchors")
+    anchors = anchors.join(repeated_names(anchors, "gram"), "gram", "left_semi")
     marked = with_marks(texts, anchors, F.col("at"), 4)
     blocks = stored(scan(marked, window_blocks, "core long, cover long, doc_id long, start int, windows int"), "window-blocks")
 
@@ -196,6 +191,16 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     return decided.unionByName(found.select("doc_id", "start", F.lit(1).alias("windows")))
 
 
+def touching_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Join runs that continue the row before, so that a long repeat is moved as one row."""
+    for batch in batches:
+        doc, start, windows = (batch[c].to_numpy() for c in ("doc_id", "start", "windows"))
+        # Within an unbroken run, the start minus the windows before it stays the same.
+        heads = run_heads(doc, start - (np.cumsum(windows) - windows))
+        total = np.add.reduceat(windows, heads) if len(heads) else windows
+        yield pd.DataFrame({"doc_id": doc[heads], "start": start[heads], "windows": total})
+
+
 def merged_spans(runs: list, window: int) -> list[tuple[int, int]]:
     """The maximal stretches (start, end) that a text's repeated windows cover."""
     spans: list[tuple[int, int]] = []
@@ -214,7 +219,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     def edges(runs: pd.Series) -> pd.Series:
         return pd.Series([[e for span in merged_spans(r, MIN_BYTES) for e in span] for r in runs])
 
-    runs = repeated_windows(texts).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
+    runs = repeated_windows(texts).mapInPandas(touching_runs, "doc_id long, start int, windows int").groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
     return stored(runs.select("doc_id", edges("runs").alias("edges")), "repeated-spans")
 
 
