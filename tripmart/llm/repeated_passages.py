@@ -30,6 +30,8 @@ from tripmart.llm.common import broadcast_within, read_table, stored
 MIN_BYTES = 200
 GRAM = 64
 BLOCK = 32
+# What one identifier takes in a broadcast hash table, the copies made while it grows included.
+NAME_BYTES = 64
 # Texts are worked through in stretches of this many bytes, however long they are.
 STRETCH = 1 << 18
 
@@ -159,15 +161,15 @@ def single_windows(s: Stretch, batch: pd.DataFrame) -> dict[str, np.ndarray]:
 def repeated_names(rows: DataFrame, name: str) -> DataFrame:
     """The identifiers that occur twice or more, for a join that finishes all others."""
     counted = rows.groupBy(name).agg(F.count("*").alias("n")).where("n > 1").select(name)
-    return broadcast_within(stored(counted, "repeated-names"), 16)
+    return broadcast_within(stored(counted, "repeated-names"), NAME_BYTES)
 
 
 def with_marks(texts: DataFrame, marks: DataFrame, value: Column, value_bytes: int) -> DataFrame:
     """The documents that have marks, each with the list of its own."""
     lists = stored(marks.groupBy("doc_id").agg(F.collect_list(value).alias("marks")), "marks")
     # Lists may be too long to broadcast where their ids are not: then only texts with marks are shuffled.
-    marked = texts.join(broadcast_within(lists.select("doc_id"), 16), "doc_id", "left_semi")
-    return marked.join(broadcast_within(lists, 32 + value_bytes * F.size("marks")), "doc_id")
+    marked = texts.join(broadcast_within(lists.select("doc_id"), NAME_BYTES), "doc_id", "left_semi")
+    return marked.join(broadcast_within(lists, NAME_BYTES + value_bytes * F.size("marks")), "doc_id")
 
 
 def repeated_windows(texts: DataFrame) -> DataFrame:
@@ -180,11 +182,11 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     # One block stands for all that cover the same bytes.
     covers = stored(blocks.groupBy("core", "cover").agg(
         F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "windows")).alias("one")), "covers")
-    whole = broadcast_within(stored(covers.where("n > 1").select("cover"), "repeated-covers"), 16)
+    whole = broadcast_within(stored(covers.where("n > 1").select("cover"), "repeated-covers"), NAME_BYTES)
     decided = blocks.join(whole, "cover", "left_semi").select("doc_id", "start", "windows")
     undecided = covers.groupBy("core").agg(F.count("*").alias("covers"), F.min("n").alias("least")).where(
         "covers > 1 and least = 1").select("core")
-    open_blocks = covers.join(broadcast_within(stored(undecided, "undecided-cores"), 16), "core", "left_semi").select("one.*")
+    open_blocks = covers.join(broadcast_within(stored(undecided, "undecided-cores"), NAME_BYTES), "core", "left_semi").select("one.*")
     marked = with_marks(texts, open_blocks, F.col("start").cast("long") * (2 * BLOCK) + F.col("windows"), 8)
     singles = stored(scan(marked, single_windows, "name long, doc_id long, start int"), "single-windows")
     found = singles.join(repeated_names(singles, "name"), "name", "left_semi")
@@ -232,7 +234,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     under other ids are removed like any other repeat, all of them.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("body"))
-    spans = broadcast_within(repeated_spans(texts), 32 + 4 * F.size("edges"))
+    spans = broadcast_within(repeated_spans(texts), NAME_BYTES + 4 * F.size("edges"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
