@@ -34,13 +34,13 @@ RULES: dict[str, tuple[re.Pattern, int, int]] = {
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 20),
     "hex": (re.compile(r"[0-9a-f]{24,}"), 0, 24),
     "pem": (re.compile(rf"-----BEGIN {KEY_LABEL}(?:{KEY_TO_END}|(?:{KEY_HEADERS})?{KEY_LINES})"), 0, 1),
-    "login": (re.compile(r"[a-z][a-z0-9+.-]{1,20}://[^\s:/@]{1,200}:[^\s/@]{1,200}@"), 0, 1),
+    "login": (re.compile(r"[a-z][a-z0-9+.-]{1,20}://[^\s:/@]*:[^\s/@]+@", ANY_CASE), 0, 1),
 }
 BASE_KINDS = ("assign", "access", "hex")
 # Without one of these strings a text cannot match the rule; looking for them is much faster.
 NEEDLES = {"assign": ("password", "passwd", "secret", "token", "apikey", "api_key"),
            "access": ("akia",), "pem": ("private key",), "login": ("://",)}
-RULE_VERSION = "1.1"
+RULE_VERSION = "1.2"
 
 FINDINGS = "array<struct<start:int, kind_order:int, kind:string, end:int>>"
 
