@@ -1,4 +1,9 @@
-"""Wordings of common licences and licence notices, as published, without copyright lines."""
+"""Wordings of common licences and licence notices, as published, without copyright lines.
+
+The longer licences lie as files in ``wordings``, named by licence id.
+"""
+
+from pathlib import Path
 
 MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -52,12 +57,23 @@ WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWIS
 THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
 """
 
+WORDINGS = {path.stem: path.read_text(encoding="utf-8") for path in sorted(Path(__file__).with_name("wordings").glob("*.txt"))}
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def usual_forms(text: str) -> list[str]:
+    """A licence as published and, where an appendix follows its terms, without that appendix."""
+    terms, end, appendix = text.partition(END_OF_TERMS)
+    return [text, terms + end, terms] if appendix else [text]
+
+
 # (licence id, wording): full licences, then one-line notices that name a licence.
 KNOWN_TEXTS = [
     ("MIT", MIT),
     ("ISC", ISC),
     ("BSD-2-Clause", BSD_CONDITIONS + BSD_DISCLAIMER),
     ("BSD-3-Clause", BSD_CONDITIONS + BSD_NAMES + BSD_DISCLAIMER),
+    *[(licence, form) for licence, text in WORDINGS.items() for form in usual_forms(text)],
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -66,3 +82,18 @@ KNOWN_TEXTS = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 ]
+
+# (licence id, phrase in canonical form): the notices that licences ask for in each source file.
+GNU_NOTICE = "{} as published by the free software foundation either version {} of the license"
+FILE_NOTICES = [
+    ("Apache-2.0", "licensed under the apache license version 2 0 the license"),
+    ("Apache-2.0", "licenses this file to you under the apache license version 2 0 the license"),
+    ("MPL-2.0", "subject to the terms of the mozilla public license v 2 0"),
+    ("MPL-1.1", "subject to the mozilla public license version 1 1"),
+    ("GPL-1.0", GNU_NOTICE.format("gnu general public license", "1")),
+    ("GPL-2.0", GNU_NOTICE.format("gnu general public license", "2")),
+    ("GPL-3.0", GNU_NOTICE.format("gnu general public license", "3")),
+    ("LGPL-2.0", GNU_NOTICE.format("gnu library general public license", "2")),
+    ("LGPL-2.1", GNU_NOTICE.format("gnu lesser general public license", "2 1")),
+    ("LGPL-3.0", GNU_NOTICE.format("gnu lesser general public license", "3")),
+]
