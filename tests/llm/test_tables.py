@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tripmart.llm import mixing, near_duplicates, neighbours, url_filter
@@ -187,6 +188,31 @@ def test_url_filter_on_held_out_pages(spark, data_dir):
     assert sum((r.verdict == "block") == (r.prediction == 1.0) for r in scored) > 0.9 * len(scored)
 
 
+def test_url_filter_on_held_out_sites(spark):
+    """Trained on four fifths of the labelled sites, the filter knows most of the others."""
+    sites = url_filter.labelled_sites()
+    held = url_filter.labelled_urls(spark, sites[::5]).withColumn("page_id", F.monotonically_increasing_id())
+    held = held.withColumn("url", F.concat(F.lit("https://"), "host", "path")).cache()
+    labelled = url_filter.labelled_urls(spark, [s for n, s in enumerate(sites) if n % 5])
+    judged = url_filter.judge_urls(held, labelled=labelled).where("rule is null").select("page_id", F.col("verdict").alias("judged"))
+    for verdict in ("allow", "block"):
+        right = [r.judged == verdict for r in held.join(judged, "page_id").where(F.col("verdict") == verdict).collect()]
+        assert len(right) > 50 and sum(right) > 0.8 * len(right), verdict
+
+
+def test_neither_language_nor_domain_decides(spark):
+    """Every path and top-level domain occurs in both classes; the sites judged here are made up."""
+    rows = url_filter.labelled_urls(spark, url_filter.labelled_sites()).select(
+        "verdict", "path", F.regexp_extract("host", "[a-z]+$", 0).alias("end")).distinct().collect()
+    assert {(r.path, r.end) for r in rows if r.verdict == "allow"} == {(r.path, r.end) for r in rows if r.verdict == "block"}
+    urls = [f"https://{site}.example.{end}/{language}/7" for site in ("village-library", "grand-casino-bonus")
+            for end, language in (("org", "en"), ("net", "en"), ("org", "de"), ("net", "de"), ("org", "fr"))]
+    decided = [f"https://shop{k}.example.com/en/{k}" for k in range(20)] + [f"https://shop{k}.net/es/{k}" for k in range(20)]
+    pages = spark.createDataFrame(list(enumerate(urls + decided)), "page_id long, url string")
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(pages).collect()}
+    assert [got[i] for i in range(10)] == ["allow"] * 5 + ["block"] * 5
+
+
 def test_pipeline(spark, data_dir):
     source = f"{data_dir}/sf0.001"
     docs = read_table(spark, source, "documents")

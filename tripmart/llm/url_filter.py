@@ -1,12 +1,15 @@
 """Allow or block pages by their URL: a short rule list first, a learned filter for the rest.
 
 The filter is a logistic regression on hashed character n-grams of host and path,
-trained on a small labelled URL table. Everything runs as DataFrame functions and
-Spark ML stages inside the JVM.
+trained on a small table of sites labelled by what they are (``site_kinds.csv``).
+Everything runs as DataFrame functions and Spark ML stages inside the JVM.
 """
 
 from __future__ import annotations
 
+import csv
+from pathlib import Path
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram
@@ -25,9 +28,11 @@ RULES = [
     ("net", "/fr/", "block"),
 ]
 NGRAM = 4
-HASHED_FEATURES = 1 << 14
-# Size of the labelled URL table that the filter is trained on.
-TRAINING_URLS = 4000
+HASHED_FEATURES = 1 << 16
+# Every labelled site is shown under each of these paths, and the sites of either verdict take
+# turns with the host forms, so that neither language nor domain speaks for a verdict.
+PATHS = ["/", "/en/", "/de/", "/fr/", "/es/"]
+HOST_FORMS = [f"{start}{{}}.{end}" for end in ("com", "net", "org", "info", "de", "fr", "es") for start in ("", "www.", "m.", "blog.")]
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -46,6 +51,22 @@ def longest_rule(rules: list[tuple[str, str, str]], host: Column, path: Column)
     return F.coalesce(*fitting)
 
 
+def labelled_sites() -> list[tuple[str, str]]:
+    """(site, verdict) of the labelled table: ordinary sites are allowed, all other kinds blocked."""
+    with Path(__file__).with_name("site_kinds.csv").open(encoding="utf-8", newline="") as file:
+        return [(row["site"], "allow" if row["kind"] == "ordinary" else "block") for row in csv.DictReader(file)]
+
+
+def labelled_urls(spark: SparkSession, sites: list[tuple[str, str]]) -> DataFrame:
+    """Rows (host, path, verdict) that show each site under every path."""
+    rows = []
+    for verdict in ("allow", "block"):
+        names = [site for site, v in sites if v == verdict]
+        rows += [(HOST_FORMS[(n * len(PATHS) + k) % len(HOST_FORMS)].format(name), path, verdict)
+                 for n, name in enumerate(names) for k, path in enumerate(PATHS)]
+    return spark.createDataFrame(rows, "host string, path string, verdict string")
+
+
 def train_filter(labelled: DataFrame) -> PipelineModel | None:
     """Fit on rows (host, path, verdict); None unless both verdicts occur."""
     rows = with_letters(labelled).withColumn("label", (F.col("verdict") == "block").cast("double"))
@@ -63,20 +84,18 @@ def with_letters(urls: DataFrame) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES,
-               labelled: DataFrame | None = None, training_urls: int = TRAINING_URLS) -> DataFrame:
+               labelled: DataFrame | None = None) -> DataFrame:
     """page_id, host, path, rule and verdict of each row of ``pages`` (page_id, url).
 
-    ``labelled`` (host, path, verdict) trains the filter; by default it is a sample of
-    ``training_urls`` pages that the rules decide, chosen by hash, so that the filter
-    carries the rules over to hosts they do not name. Without examples of both
-    verdicts, pages that no rule fits are allowed. Repeated rows stay.
+    ``labelled`` (host, path, verdict) trains the filter for pages that no rule fits; by
+    default it is the table of labelled sites. Without examples of both verdicts, such
+    pages are allowed. Repeated rows stay.
     """
     host, path = host_and_path(F.col("url"))
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
     urls = urls.withColumn("decided", longest_rule(rules, F.col("host"), F.col("path")))
     if labelled is None:
-        labelled = (urls.where(F.col("decided").isNotNull()).select("host", "path", "decided.verdict")
-                    .orderBy(F.xxhash64("host", "path"), "host", "path").limit(training_urls))
+        labelled = labelled_urls(pages.sparkSession, labelled_sites())
     model = train_filter(labelled)
     if model is None:
         learned, scored = F.lit("allow"), urls
