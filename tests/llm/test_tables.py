@@ -213,6 +213,14 @@ def test_neither_language_nor_domain_decides(spark):
     assert [got[i] for i in range(10)] == ["allow"] * 5 + ["block"] * 5
 
 
+def test_repeated_urls_change_no_verdict(spark):
+    """One address that fills the crawl leaves the filter as it is; the sites are made up."""
+    urls = ["https://grand-casino-bonus.example.org/de/1", "https://village-library.example.org/en/1"]
+    pages = spark.createDataFrame(list(enumerate(urls + ["https://shop.com/"] * 5000)), "page_id long, url string")
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(pages).where("page_id < 2").collect()}
+    assert got == {0: "block", 1: "allow"}
+
+
 def test_pipeline(spark, data_dir):
     source = f"{data_dir}/sf0.001"
     docs = read_table(spark, source, "documents")
