@@ -145,6 +145,17 @@ def test_near_duplicates_equal_all_pairs(spark, documents):
     assert {r.doc_id for r in kept.collect()} == {i for i, (_, c) in plain_groups(dict(enumerate(odd)), 4).items() if i == c}
 
 
+def test_one_row_stays_for_repeated_and_missing_ids(spark):
+    one, two, three = (" ".join(f"{c}{k}" for k in range(40)) for c in "abc")
+    rows = [(5, one), (5, one), (7, one + " end"), (None, one), (None, two), (None, two), (9, three), (9, three), (3, three + " end"),
+            (8, ""), (8, ""), (None, None), (None, None), (6, "other words")]
+    docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in rows], SCHEMA)
+    kept = near_duplicates.one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
+        [(5, one), (None, two), (3, three + " end"), (8, ""), (None, None), (6, "other words")], key=str)
+
+
 def test_members_that_stay_apart_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 3)
     bits = near_duplicates.packed_low_bits(np.arange(near_duplicates.HASHES, dtype=np.uint64)).tolist()

@@ -270,8 +270,28 @@ def document_duplicates(spark: SparkSession, source_dir: str, shingle_words: int
 
 
 def one_of_each_group(docs: DataFrame, **how) -> DataFrame:
-    """``docs`` without near duplicates: the smallest doc_id of each group stays, once."""
+    """``docs`` without near duplicates: the smallest doc_id of each group stays, once.
+
+    Rows with a null doc_id are grouped by their text like all others and stay only
+    where their group has no doc_id. Rows equal in doc_id and text count as one, also
+    when the text has no words.
+    """
+    if not docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        return one_row_of_each_group(docs, **how)
     repeated = near_duplicate_groups(docs, **how).where("doc_id != component_id").select("doc_id").distinct()
     others = broadcast_within(stored(repeated, "repeated-documents"), 16)
     key = free_name(docs, "_doc")
     return docs.join(others.withColumnRenamed("doc_id", key), docs["doc_id"] == F.col(key), "left_anti")
+
+
+def one_row_of_each_group(docs: DataFrame, **how) -> DataFrame:
+    """The same where doc_id does not name a row: rows are numbered first and grouped by number."""
+    row = free_name(docs, "_row")
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    firsts = rows.groupBy("doc_id", F.sha2("text", 256)).agg(F.min(row).alias(row)).select(row)
+    once = stored(rows.join(firsts, row, "left_semi").select(F.col(row).alias("doc_id"), "text", F.col("doc_id").alias("name")),
+                  "distinct-documents")
+    groups = near_duplicate_groups(once, **how).select("doc_id", "component_id")
+    kept = (once.select("doc_id", "name").join(groups, "doc_id").groupBy("component_id")
+            .agg(F.min(F.struct(F.col("name").isNull().alias("unnamed"), "name", "doc_id"))["doc_id"].alias(row)).select(row))
+    return rows.join(kept, row, "left_semi").select(*docs.columns)
