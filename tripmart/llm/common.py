@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ from tripmart.sources.tables import write_table
 # A side of a join is broadcast only when its measured size is below this bound.
 MAX_BROADCAST_BYTES = 48 << 20
 
+# Turns A-Z to a-z and every other ASCII character but digits and a-z to a space. The bytes
+# of other characters stay, so this works on UTF-8.
+PLAIN = bytes(c + 32 if chr(c) in string.ascii_uppercase else c if c >= 128 or chr(c) in string.ascii_lowercase + string.digits
+              else 32 for c in range(256))
+
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
@@ -43,3 +50,8 @@ def free_name(df: DataFrame, base: str) -> str:
     while base.lower() in taken:
         base += "_"
     return base
+
+
+def plain_words(text: str) -> list[bytes]:
+    """The words of ``text`` in UTF-8, A-Z lower-cased, parted by ASCII characters that are neither letters nor digits."""
+    return text.encode().translate(PLAIN).split()

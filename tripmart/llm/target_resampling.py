@@ -11,7 +11,6 @@ overlapping matches then yields every run as one piece of the text, ready to be
 
 from __future__ import annotations
 
-import string
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -21,7 +20,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripmart.llm.common import read_table, stored
+from tripmart.llm.common import plain_words, read_table, stored
 from tripmart.operators.keys import ids_by_bucket_order
 
 BUCKETS = 10_000
@@ -30,12 +29,6 @@ LEAST_WORDS = 20
 DRAWN_PERCENT = 10
 SEED = 2024
 
-# Turns A-Z to a-z and every other ASCII character but digits and a-z to a space. The bytes
-# of other characters stay, so this works on UTF-8.
-PLAIN = bytes(c + 32 if chr(c) in string.ascii_uppercase else c if c >= 128 or chr(c) in string.ascii_lowercase + string.digits
-              else 32 for c in range(256))
-
-
 @lru_cache
 def run_pattern(words: int) -> regex.Pattern:
     """Matches ``words`` consecutive words of a text whose words are parted by single spaces."""
@@ -44,7 +37,7 @@ def run_pattern(words: int) -> regex.Pattern:
 
 def word_runs(text: str, longest: int) -> Iterator[bytes]:
     """Every run of 1 to ``longest`` consecutive words in UTF-8, repeats included."""
-    spaced = b" ".join(text.encode().translate(PLAIN).split())
+    spaced = b" ".join(plain_words(text))
     for words in range(1, longest + 1):
         for match in run_pattern(words).finditer(spaced, overlapped=True):
             yield match[0]
