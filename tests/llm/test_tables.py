@@ -66,6 +66,23 @@ def test_pareto_order_draws_with_the_inclusion_odds(spark):
     assert shares[0.2] == pytest.approx(0.2, abs=0.02) and shares[0.6] == pytest.approx(0.6, abs=0.02)
 
 
+def test_each_length_is_drawn_with_its_chance(spark):
+    """The job's own ranking: of documents about as long, the stated share gets the further copy."""
+    docs = spark.createDataFrame([(k, "word " * (3, 12, 50, 400)[k % 4], "en", "ab"[k % 8 // 4], 0) for k in range(24_000)], SCHEMA)
+    groups = mixing.copies(docs, share=0.9).groupBy("source", "size", "chance", "target", "source_size").agg(
+        {"copies": "avg"}).withColumnRenamed("avg(copies)", "copies").collect()
+    assert len(groups) == 8 and len({g.chance for g in groups}) > 4
+    for g in groups:
+        assert g.copies == pytest.approx(g.target // g.source_size + g.chance, abs=0.04)
+
+
+def test_second_copies_follow_after_all_first_ones(spark):
+    docs = spark.createDataFrame([(k, f"text {k}", "en", "s", 0) for k in range(50)], SCHEMA).coalesce(1)
+    ids = [r.doc_id for r in mixing.mixed(docs, share=2.0).collect()]
+    assert len(ids) == 100 and all(a != b for a, b in zip(ids, ids[1:]))
+    assert mixing.mixed(docs.limit(0)).columns == docs.columns and mixing.mixed(docs.limit(0)).count() == 0
+
+
 def exact_neighbours(ids, vectors, query, k):
     scores = (vectors * vectors[query]).sum(axis=1)
     order = [i for i in np.lexsort((ids, -scores)) if i != query][:k]

@@ -12,6 +12,9 @@ from tripmart.sources.tables import write_table
 
 # A side of a join is broadcast only when its measured size is below this bound.
 MAX_BROADCAST_BYTES = 48 << 20
+# What a Python worker is handed at once; it holds several copies of that.
+BATCH_BYTES = 8 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Turns A-Z to a-z and every other ASCII character but digits and a-z to a space. The bytes
 # of other characters stay, so this works on UTF-8.
@@ -32,6 +35,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return write_table(df, new_run_dir(df.sparkSession, purpose))
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """From now on, hand the session's Python workers at most BATCH_BYTES of rows at once.
+
+    Batches are otherwise cut by rows, and texts can be long. Results do not depend on it.
+    """
+    spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
 def broadcast_within(df: DataFrame, row_bytes: int | Column,
                      limit: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Mark a stored ``df`` for broadcast when its rows add up to at most ``limit`` bytes.

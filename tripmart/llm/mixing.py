@@ -1,13 +1,17 @@
 """Mix sources to target weights by Pareto order sampling.
 
 Each source gets a target in words. A document first enters the mix as many whole
-times as its source's target certainly covers; the rest is a sample without
-replacement in which documents are ranked by their random odds divided by their
+times as its source's target certainly covers. The rest is a sample without replacement
+with unequal chances: the longer a document, the likelier it is taken, and those whose chance
+reaches 1 are certain. The others are ranked by their random odds divided by their
 inclusion odds, and the first ones are taken until the source's target is reached.
 """
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +20,8 @@ from tripmart.llm.common import broadcast_within, free_name, read_table, stored
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
 MAX_COPIES = 2
+# A document of four times the words has this power of four times the chance.
+LENGTH_POWER = 0.5
 SEED = 20250301
 # The sample's border is found by counting words per slice of the ranking, twice:
 # each pass splits the slice that holds the border into this many.
@@ -96,35 +102,60 @@ def borders(ranked: DataFrame) -> DataFrame:
                        .otherwise(-1.0).alias("border"))
 
 
+def length_class(size: Column) -> Column:
+    """Documents share a chance with those of about their length: 0 words, 1, 2 to 3, 4 to 7 and so on."""
+    return F.when(size > 0, F.floor(F.log2(size)) + 1).otherwise(0).cast("int")
+
+
+def chances(draws: DataFrame, plan: DataFrame) -> DataFrame:
+    """key, class, chance and wanted: the chance of one more copy per source and length class.
+
+    Chances grow with length up to 1, at a level where the expected words are those that
+    the source's whole copies leave open. ``wanted`` is what the uncertain classes are to bring.
+    """
+    pull = F.pow(F.lit(2.0), F.col("class") * LENGTH_POWER)
+    classes = draws.groupBy("key", "class").agg(F.sum("size").cast("double").alias("words")).withColumn("pull", pull)
+    # A source has one class per power of two, so these lists are short.
+    lists = classes.groupBy("key").agg(F.collect_list(F.struct("class", "words", "pull")).alias("classes")).join(plan, "key")
+    level = F.expr("""aggregate(sequence(1, size(classes)), 0D, (level, step) -> coalesce(
+        (open - aggregate(classes, 0D, (a, c) -> a + if(level * c.pull >= 1, c.words, 0D)))
+        / nullif(aggregate(classes, 0D, (a, c) -> a + if(level * c.pull >= 1, 0D, c.words * c.pull)), 0D), level))""")
+    certain = F.expr("aggregate(classes, 0D, (a, c) -> a + if(level * c.pull >= 1, c.words, 0D))")
+    levels = lists.withColumn("level", level).withColumn("wanted", F.col("open") - certain)
+    return levels.select("key", "wanted", "level", F.explode("classes").alias("c")).select(
+        "key", "c.class", F.least(F.lit(1.0), F.col("level") * F.col("c.pull")).alias("chance"), "wanted")
+
+
 def copies(docs: DataFrame, seed: int = SEED, **how) -> DataFrame:
-    """``docs`` with size, source_size, target and copies: how often the mix takes each row.
+    """``docs`` with size, source_size, target, chance and copies: how often the mix takes each row.
 
-    ``docs`` needs doc_id, text and source. Texts without words are never taken. The
-    draw depends only on the seed, doc_id and text, so reruns agree and equal rows
-    share their fate. Documents of one source have equal inclusion odds, those of
-    different sources unequal ones. Input columns named like an added one are replaced.
+    ``docs`` needs doc_id, text and source. Texts without words are never taken. The draw
+    depends only on the seed, doc_id and text, so reruns agree and equal rows share their
+    fate. ``chance`` is that of one copy more than the source's whole ones. Input columns
+    named like an added one are replaced.
     """
-    added = ("size", "source_size", "target", "copies")
+    added = ("size", "source_size", "target", "chance", "copies")
     kept = [c for c in docs.columns if c.lower() not in added]
-    key, draw = free_name(docs, "_source_key"), free_name(docs, "_draw")
+    key, draw, klass = (free_name(docs, name) for name in ("_source_key", "_draw", "_class"))
     # The key has a prefix so that a NULL source and an empty one stay apart.
     named = F.coalesce(F.concat(F.lit("s"), F.col("source")), F.lit("none"))
     sized = docs.select(*kept, word_count("text").alias("size"), named.alias(key),
-                        F.xxhash64(F.lit(seed), "doc_id", F.length("text")).alias(draw))
-    draws = stored(sized.select("source", F.col(key).alias("key"), "size", F.col(draw).alias("draw")), "mix-draws")
+                        F.xxhash64(F.lit(seed), "doc_id", "text").alias(draw)).withColumn(klass, length_class(F.col("size")))
+    draws = stored(sized.select("source", F.col(key).alias("key"), "size", F.col(draw).alias("draw"), F.col(klass).alias("class")), "mix-draws")
     targets = source_targets(draws, **how).select(named.alias("key"), "source_size", "target")
-    ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    plan = stored(targets.withColumns({"whole": F.floor(ratio), "chance": ratio - F.floor(ratio)}), "mix-plan")
-    wanted = F.col("target") - F.col("whole") * F.col("source_size")
-    sampled = broadcast_within(plan.where("chance > 0").select("key", "chance", wanted.alias("wanted")), 80)
-    ranked = (draws.where("size > 0").join(sampled, "key")
+    whole = F.floor(F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
+    plan = targets.withColumn("whole", whole).withColumn("open", F.col("target") - F.col("whole") * F.col("source_size"))
+    plan = stored(plan.join(chances(draws, plan.select("key", "open")), "key"), "mix-plan")
+    uncertain = broadcast_within(plan.where("chance > 0 and chance < 1").select("key", "class", "chance", "wanted"), 100)
+    ranked = (draws.where("size > 0").join(uncertain, ["key", "class"])
               .select("key", "size", "wanted", inclusion_rank(F.col("draw"), F.col("chance")).alias("rank")))
-    limits = stored(plan.join(borders(ranked), "key", "left"), "mix-borders").withColumnRenamed("key", key)
+    limits = stored(plan.drop("wanted", "open").join(borders(ranked), "key", "left"), "mix-borders")
+    limits = limits.withColumnsRenamed({"key": key, "class": klass})
     rank = inclusion_rank(F.col(draw), F.col("chance"))
-    extra = F.when((rank < F.col("below")) | (rank <= F.col("border")), 1).otherwise(0)
+    extra = F.when((F.col("chance") >= 1) | (rank < F.col("below")) | (rank <= F.col("border")), 1).otherwise(0)
     taken = F.when(F.col("size") > 0, F.col("whole") + extra).otherwise(0).cast("long")
-    return (sized.join(broadcast_within(limits, 120), key)
-            .select(*kept, "size", "source_size", "target", taken.alias("copies")))
+    return (sized.join(broadcast_within(limits, 150), [key, klass])
+            .select(*kept, "size", "source_size", "target", "chance", taken.alias("copies")))
 
 
 def document_mix(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -134,7 +165,13 @@ def document_mix(spark: SparkSession, source_dir: str) -> DataFrame:
                                (F.col("copies") * F.col("size")).alias("taken"))
 
 
-def mixed(docs: DataFrame, **how) -> DataFrame:
-    """The mix itself: each row of ``docs`` as often as it is taken."""
-    chosen = copies(docs, **how).where("copies > 0")
-    return chosen.select(*docs.columns, F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))).alias("_copy")).drop("_copy")
+def mixed(docs: DataFrame, max_copies: float = MAX_COPIES, **how) -> DataFrame:
+    """The mix itself: each row of ``docs`` as often as it is taken.
+
+    Second copies follow after all first ones, so that a document does not stand beside itself.
+    """
+    chosen = copies(docs, max_copies=max_copies, **how)
+    number = free_name(docs, "_copies")
+    chosen = chosen.select(F.col("copies").alias(number), *[F.col(f"`{c}`") for c in docs.columns if c in chosen.columns])
+    passes = [chosen.where(F.col(number) >= k).drop(number) for k in range(1, math.ceil(max_copies) + 1)]
+    return reduce(DataFrame.unionByName, passes)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -20,14 +21,17 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from tripmart.llm.common import read_table, stored
+from tripmart.llm.common import bound_batches, read_table, stored
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 WINDOW_TOKENS = 1024
 END_OF_DOCUMENT = 0
-# Rows handed to Python at once hold whole texts, so batches are cut by bytes of ids.
-FLUSH_BYTES = 16 << 20
+# Rows hold whole texts, so what Python hands back is cut by bytes of ids.
+FLUSH_BYTES = 4 << 20
+# The rank file's library gives up on white space much longer than this.
+LONG_SPACE = re.compile(r"\s{100000}")
 
 # How byte-level vocabularies of this kind split a text before merging.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -49,16 +53,33 @@ def text_encoding(ranks_path: str) -> tiktoken.Encoding:
                              special_tokens={END_OF_TEXT: len(ranks)})
 
 
+class TextIds:
+    """The ids of texts, as little-endian unsigned 32-bit numbers.
+
+    Texts with very long white space go through the other library that reads this
+    vocabulary, from the file of the same name that ends in .json; it is slower.
+    """
+
+    def __init__(self, ranks_path: str):
+        self.ranks_path, self.fast, self.slow = ranks_path, text_encoding(ranks_path), None
+
+    def of(self, text: str) -> bytes:
+        if not LONG_SPACE.search(text):
+            return self.fast.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+        self.slow = self.slow or Tokenizer.from_file(os.path.splitext(self.ranks_path)[0] + ".json")
+        return np.array(self.slow.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+
 def encoded(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Each document's ids (with the end mark) and its place in its partition's stream."""
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding, part, position = text_encoding(ranks_path), TaskContext.get().partitionId(), 0
+        ids_in, part, position = TextIds(ranks_path), TaskContext.get().partitionId(), 0
         end = np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
         for batch in batches:
             rows, held = [], 0
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes() + end
+                ids = ids_in.of(text or "") + end
                 rows.append((doc_id, part, position, len(ids) // 4, ids))
                 position += len(ids) // 4
                 held += len(ids)
@@ -93,9 +114,10 @@ def pack(docs: DataFrame, ranks_path: str, window: int = WINDOW_TOKENS) -> DataF
     ``ranks_path`` names the vocabulary's rank file, at the same path on every executor.
     A null text counts as empty: its only token is the end mark. Repeated rows are
     packed as often as they occur. A document longer than a window is cut as often as
-    needed. An empty table gives no pieces. The encoded stream is stored once, so
+    needed; neither long documents nor long runs of one character need special care. An empty table gives no pieces. The encoded stream is stored once, so
     places in it are the same for every later read.
     """
+    bound_batches(docs.sparkSession)
     stream = stored(encoded(docs, ranks_path), "token-stream")
     totals = stream.groupBy("part").agg(F.sum("doc_tokens").alias("total"))
     # One row per partition of the input, however many documents there are.

@@ -6,7 +6,9 @@ strings; a bucket's identifier is then refined with the identifier found at a la
 offset, and refined identifiers are reused, so strings double in length with every step.
 Positions that are alone in their bucket are finished and never looked at again.
 
-Three refinements suffice here, and each moves only what the last one left over:
+Most of what repeats is long, so texts are first cut into chunks where their content says
+so. Chunks that cover equal bytes are settled as a whole, and only one of them goes on. Three
+refinements follow, and each moves only what the last one left over:
 
 1. Strings of GRAM bytes at anchors. Of all such strings inside a window of the wanted
    length, the one with the smallest identifier is the window's anchor, so equal windows
@@ -22,14 +24,17 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.common import broadcast_within, read_table, stored
+from tripmart.llm.common import bound_batches, broadcast_within, read_table, stored
 
 MIN_BYTES = 200
 GRAM = 64
 BLOCK = 32
+# Chunks end where the next eight bytes, mixed, fall below a bound: after CHUNK more bytes on average.
+CHUNK = LEAST_CHUNK = 512
 # What one identifier takes in a broadcast hash table, the copies made while it grows included.
 NAME_BYTES = 64
 # Texts are worked through in stretches of this many bytes, however long they are.
@@ -85,20 +90,48 @@ class Stretch:
         return place[self.starts]
 
 
-def stretches(texts: list[bytes], window: int) -> Iterator[Stretch]:
-    """All windows of all texts, a bounded number of bytes at a time."""
+def stretches(texts: list[bytes], wanted: list[list[tuple[int, int]]], window: int) -> Iterator[Stretch]:
+    """The ``wanted`` ranges (first, end) of each text's windows, a bounded number of bytes at a time."""
     parts, held = [], 0
-    for row, text in enumerate(texts):
-        for at in range(0, len(text) - window + 1, STRETCH):
-            parts.append((row, at, text[at:at + STRETCH + window - 1]))
-            held += len(parts[-1][2])
-            if held >= STRETCH:
-                yield Stretch(parts, window)
-                parts, held = [], 0
+    for row, (text, ranges) in enumerate(zip(texts, wanted)):
+        for first, end in ranges:
+            for at in range(first, end, STRETCH):
+                parts.append((row, at, text[at:min(at + STRETCH, end) + window - 1]))
+                held += len(parts[-1][2])
+                if held >= STRETCH:
+                    yield Stretch(parts, window)
+                    parts, held = [], 0
     if parts:
         yield Stretch(parts, window)
 
 
+def chunk_starts(text: bytes, windows: int) -> list[int]:
+    """Where the chunks of a text with so many windows begin; equal passages are cut alike."""
+    starts = [0]
+    for at in range(0, windows, STRETCH):
+        eight = np.ndarray(min(STRETCH, windows - at), "<u8", text, at, (1,))
+        for cut in np.flatnonzero(eight * FACTORS[0] < np.uint64((1 << 64) // CHUNK)).tolist():
+            if at + cut - starts[-1] >= LEAST_CHUNK:
+                starts.append(at + cut)
+    return starts
+
+
+def chunks(texts: DataFrame) -> DataFrame:
+    """(digest, doc_id, start, windows) of every chunk; the digest is that of all bytes its windows cover."""
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for doc_id, body in zip(batch["doc_id"], batch["body"]):
+                windows = len(body) - MIN_BYTES + 1
+                starts = chunk_starts(body, windows) if windows > 0 else []
+                for start, end in zip(starts, [*starts[1:], windows]):
+                    rows.append((xxhash.xxh3_128_digest(body[start:end + MIN_BYTES - 1]), doc_id, start, end - start))
+            yield pd.DataFrame(rows, columns=["digest", "doc_id", "start", "windows"])
+
+    return texts.mapInPandas(cut, "digest binary, doc_id long, start int, windows int")
+
+
 def run_heads(*columns: np.ndarray) -> np.ndarray:
     """Where a new run of equal values begins."""
     new = np.zeros(len(columns[0]), dtype=bool)
@@ -108,13 +141,27 @@ def run_heads(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
+def ranges_without(settled: list | None, windows: int) -> list[tuple[int, int]]:
+    """What the settled chunks (start, windows) leave of so many windows."""
+    left, at = [], 0
+    for chunk in sorted(settled if settled is not None else [], key=lambda c: c["start"]):
+        if chunk["start"] > at:
+            left.append((at, chunk["start"]))
+        at = chunk["start"] + chunk["windows"]
+    return [*left, (at, windows)] if at < windows else left
+
+
 def scan(texts: DataFrame, rows: Callable[[Stretch, pd.DataFrame], dict[str, np.ndarray]], schema: str) -> DataFrame:
-    """Apply ``rows`` to every stretch of the texts; its ``row`` column becomes the doc_id."""
+    """Apply ``rows`` to every stretch of the texts; its ``row`` column becomes the doc_id.
+
+    Chunks listed in a column ``settled`` are left out.
+    """
 
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ids = batch["doc_id"].to_numpy()
-            for stretch in stretches(list(batch["body"]), MIN_BYTES):
+            ids, bodies = batch["doc_id"].to_numpy(), list(batch["body"])
+            wanted = [ranges_without(settled, len(body) - MIN_BYTES + 1) for settled, body in zip(batch["settled"], bodies)]
+            for stretch in stretches(bodies, wanted, MIN_BYTES):
                 out = rows(stretch, batch)
                 if "row" in out:
                     out["doc_id"] = ids[out.pop("row")]
@@ -149,7 +196,7 @@ def window_blocks(s: Stretch, batch: pd.DataFrame) -> dict[str, np.ndarray]:
 def single_windows(s: Stretch, batch: pd.DataFrame) -> dict[str, np.ndarray]:
     """Identifiers of the windows that lie in the blocks listed in the batch's ``marks``."""
     place, wanted = s.starts + s.shift, np.zeros(len(s.starts), dtype=bool)
-    heads = run_heads(s.row)
+    heads = run_heads(s.row, s.shift)  # of every unbroken range
     for r, lo, hi in zip(s.row[heads], heads, np.append(heads[1:], len(s.row))):
         for mark in batch["marks"].iloc[r]:
             start, windows = divmod(int(mark), 2 * BLOCK)  # both in one number, to keep the lists short
@@ -172,8 +219,23 @@ def with_marks(texts: DataFrame, marks: DataFrame, value: Column, value_bytes: i
     return marked.join(broadcast_within(lists, NAME_BYTES + value_bytes * F.size("marks")), "doc_id")
 
 
+def repeated_chunks(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The chunks that occur twice or more, and the texts with those of them that need no further look.
+
+    The first chunk of each kind stays in, as it may share windows with other chunks.
+    """
+    every = stored(chunks(texts), "chunks")
+    repeated = stored(every.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("first"))
+                      .where("n > 1").select("digest", "first"), "repeated-chunks")
+    found = stored(every.join(broadcast_within(repeated, 2 * NAME_BYTES), "digest").select(
+        "doc_id", "start", "windows", (F.struct("doc_id", "start") != F.col("first")).alias("settled")), "settled-chunks")
+    lists = stored(found.where("settled").groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("settled")), "settled-lists")
+    return found.drop("settled"), texts.join(broadcast_within(lists, NAME_BYTES + 16 * F.size("settled")), "doc_id", "left")
+
+
 def repeated_windows(texts: DataFrame) -> DataFrame:
     """(doc_id, start, windows): runs of window starts whose string occurs more than once."""
+    whole_chunks, texts = repeated_chunks(texts)
     anchors = stored(scan(texts, placed_anchor_grams, "gram long, doc_id long, at int"), "anchors")
     anchors = anchors.join(repeated_names(anchors, "gram"), "gram", "left_semi")
     marked = with_marks(texts, anchors, F.col("at"), 4)
@@ -190,7 +252,7 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     marked = with_marks(texts, open_blocks, F.col("start").cast("long") * (2 * BLOCK) + F.col("windows"), 8)
     singles = stored(scan(marked, single_windows, "name long, doc_id long, start int"), "single-windows")
     found = singles.join(repeated_names(singles, "name"), "name", "left_semi")
-    return decided.unionByName(found.select("doc_id", "start", F.lit(1).alias("windows")))
+    return whole_chunks.unionByName(decided).unionByName(found.select("doc_id", "start", F.lit(1).alias("windows")))
 
 
 def touching_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -233,6 +295,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     A null text counts as empty. doc_id must be unique and not null; a text's copies
     under other ids are removed like any other repeat, all of them.
     """
+    bound_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("body"))
     spans = broadcast_within(repeated_spans(texts), NAME_BYTES + 4 * F.size("edges"))
 

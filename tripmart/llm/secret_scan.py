@@ -20,27 +20,27 @@ from tripmart.session import new_run_dir
 # Kinds in their listing order, each with its pattern and the group and length it must reach.
 ANY_CASE = re.IGNORECASE | re.ASCII
 KEY_LABEL = r"[A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
-# What follows the first marker of a private key: all up to its end marker or, where that is
-# missing, header lines and then runs of base64 that are long, padded or fill a line.
+# What follows the first marker of a private key: header lines, then runs of base64 that are long,
+# padded or fill a line, then the end marker, if there is one. Prose that names the markers is no key.
 # Line breaks may be written as \n, as in JSON.
-KEY_TO_END = rf"[^-]*(?:-(?!----(?:BEGIN|END) )[^-]*)*-----END {KEY_LABEL}"
 LINE_BREAK = r"(?:\r?\n|\r|(?:\\r)?\\n)"
 KEY_HEADERS = rf"(?:{LINE_BREAK}[ \t>]*(?:Proc-Type|DEK-Info|Version|Comment|Hash|Charset|MessageID):[^\r\n\\]*)+{LINE_BREAK}?"
-KEY_LINES = (r"""(?:(?:\s|\\[nrt]|["'+,>#*|])*(?:[A-Za-z0-9+/]{20,}={0,2}|[A-Za-z0-9+/]+={1,2})"""
-             rf"|{LINE_BREAK}[ \t>]*[A-Za-z0-9+/]+(?=[ \t]*(?:[\r\n\\]|\Z)))*")
+KEY_FILL = r"""(?:\s|\\[nrt]|["'+,>#*|])*"""
+KEY_LINES = (rf"(?:{KEY_FILL}(?:[A-Za-z0-9+/]{{20,}}={{0,2}}|=?[A-Za-z0-9+/]+={{1,2}})"
+             rf"|{LINE_BREAK}[ \t>]*=?[A-Za-z0-9+/]+(?=[ \t]*(?:[\r\n\\]|\Z)))+")
 RULES: dict[str, tuple[re.Pattern, int, int]] = {
     "assign": (re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
                           r"([A-Za-z0-9+/_.=-]+)", ANY_CASE), 2, 6),
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 20),
     "hex": (re.compile(r"[0-9a-f]{24,}"), 0, 24),
-    "pem": (re.compile(rf"-----BEGIN {KEY_LABEL}(?:{KEY_TO_END}|(?:{KEY_HEADERS})?{KEY_LINES})"), 0, 1),
+    "pem": (re.compile(rf"-----BEGIN {KEY_LABEL}(?:{KEY_HEADERS})?{KEY_LINES}(?:{KEY_FILL}-----END {KEY_LABEL})?"), 0, 1),
     "login": (re.compile(r"[a-z][a-z0-9+.-]{1,20}://[^\s:/@]*:[^\s/@]+@", ANY_CASE), 0, 1),
 }
 BASE_KINDS = ("assign", "access", "hex")
 # Without one of these strings a text cannot match the rule; looking for them is much faster.
 NEEDLES = {"assign": ("password", "passwd", "secret", "token", "apikey", "api_key"),
            "access": ("akia",), "pem": ("private key",), "login": ("://",)}
-RULE_VERSION = "1.2"
+RULE_VERSION = "1.3"
 
 FINDINGS = "array<struct<start:int, kind_order:int, kind:string, end:int>>"
 
