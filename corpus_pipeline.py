@@ -12,12 +12,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.llm import line_quality, mixing, near_duplicates, packing, secret_scan
-from tripmart.llm.common import read_table, stored
+from tripmart.llm.common import bound_batches, read_table, stored
 from tripmart.session import new_run_dir
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that are too short, repetitive or mostly boilerplate."""
+    bound_batches(spark)  # for all stages: memory that workers take stays with them
     field = line_quality.fit_line_field(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "labels"))
     return line_quality.good_documents(docs, field)
 
