@@ -255,25 +255,14 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     return whole_chunks.unionByName(decided).unionByName(found.select("doc_id", "start", F.lit(1).alias("windows")))
 
 
-def touching_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Join runs that continue the row before, so that a long repeat is moved as one row."""
-    for batch in batches:
-        doc, start, windows = (batch[c].to_numpy() for c in ("doc_id", "start", "windows"))
-        # Within an unbroken run, the start minus the windows before it stays the same.
-        heads = run_heads(doc, start - (np.cumsum(windows) - windows))
-        total = np.add.reduceat(windows, heads) if len(heads) else windows
-        yield pd.DataFrame({"doc_id": doc[heads], "start": start[heads], "windows": total})
-
-
-def merged_spans(runs: list, window: int) -> list[tuple[int, int]]:
-    """The maximal stretches (start, end) that a text's repeated windows cover."""
-    spans: list[tuple[int, int]] = []
-    for start, end in sorted((r["start"], r["start"] + r["windows"] + window - 1) for r in runs):
-        if spans and start <= spans[-1][1]:
-            spans[-1] = (spans[-1][0], max(spans[-1][1], end))
-        else:
-            spans.append((start, end))
-    return spans
+def span_edges(runs: np.ndarray, window: int) -> np.ndarray:
+    """The edges (start, end, start, ...) of the maximal stretches that repeated windows cover.
+
+    ``runs`` holds start and number of windows in the high and low half of each number, in order.
+    """
+    starts, ends = runs >> 32, np.maximum.accumulate((runs >> 32) + (runs & 0xFFFFFFFF) + window - 1)
+    new = np.append(True, starts[1:] > ends[:-1])
+    return np.stack([starts[new], ends[np.append(new[1:], True)]], axis=1).ravel().astype(np.int32)
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
@@ -281,9 +270,10 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
 
     @F.pandas_udf("array<int>")
     def edges(runs: pd.Series) -> pd.Series:
-        return pd.Series([[e for span in merged_spans(r, MIN_BYTES) for e in span] for r in runs])
+        return pd.Series([span_edges(r, MIN_BYTES) for r in runs])
 
-    runs = repeated_windows(texts).mapInPandas(touching_runs, "doc_id long, start int, windows int").groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
+    run = F.shiftleft(F.col("start").cast("long"), 32) + F.col("windows")
+    runs = repeated_windows(texts).groupBy("doc_id").agg(F.sort_array(F.collect_list(run)).alias("runs"))
     return stored(runs.select("doc_id", edges("runs").alias("edges")), "repeated-spans")
 
 
