@@ -18,12 +18,13 @@ from tripmart.functions.calendar import calendar_columns, seconds_between, whole
 from tripmart.operators import cleaning
 from tripmart.operators.keys import ids_by_file_position
 from tripmart.operators.lookups import known_keys, lookup_key
-from tripmart.plans import analytics, checks, demand_forecast, months, movements, quality
+from tripmart.plans import analytics, checks, demand_forecast, months, movements, quality, typical_week
 from tripmart.plans import staging as stg
 from tripmart.plans.dimensions import trip_seconds
 from tripmart.plans.facts import attach_time_ids, store_by_pickup_date
 from tripmart.plans.fare_model import save_fare_model, score_trips, train_fare_model
 from tripmart.plans.incremental import append_trip_file
+from tripmart.plans.restatement import added_trips
 from tripmart.plans.restatement import restated_daily_revenue as restated_revenue
 from tripmart.plans.warehouse import (
     WarehouseBuild, build_star, publish_to_catalog, warehouse_build, warehouse_sql)
@@ -340,7 +341,8 @@ def restated_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Several months in one warehouse.
 
-def _loaded_months(spark: SparkSession, source_dir: str) -> months.MonthlyWarehouse:
+def loaded_months(spark: SparkSession, source_dir: str) -> months.MonthlyWarehouse:
+    """The monthly trip files, each loaded into one new warehouse."""
     root = new_run_dir(spark, "months")
     for name in MONTH_FILES:
         raw = read_trip_file(spark, f"{source_dir}/{name}", align=True)
@@ -350,11 +352,28 @@ def _loaded_months(spark: SparkSession, source_dir: str) -> months.MonthlyWareho
 
 def multi_month_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every cleaned trip of the three monthly files, from one warehouse."""
-    return months.trips_of_all_months(_loaded_months(spark, source_dir))
+    return months.trips_of_all_months(loaded_months(spark, source_dir))
 
 
 def monthly_trend_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
-    return months.monthly_trend_by_zone(_loaded_months(spark, source_dir))
+    return months.monthly_trend_by_zone(loaded_months(spark, source_dir))
+
+
+def typical_week_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each zone's typical week over three months, the first of them loaded again with its later delivery."""
+    root, known = new_run_dir(spark, "typical-week"), location_dim(spark, source_dir)
+    first = None
+    for name in MONTH_FILES:
+        raw = read_trip_file(spark, f"{source_dir}/{name}", align=True)
+        period, staged = stg.stage_trips(raw, f"{root}/staging/{name}")
+        if period is not None:
+            typical_week.load_month(spark, f"{root}/sums", period, staged, known)
+            first = first or (period, staged, raw)
+    if first:
+        period, staged, raw = first
+        corrected = staged.unionByName(added_trips(raw, late_trips(spark, source_dir), period))
+        typical_week.load_month(spark, f"{root}/sums", period, corrected, known)
+    return typical_week.typical_week(spark, f"{root}/sums")
 
 
 # SQL over the published star.

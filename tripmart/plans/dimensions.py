@@ -35,6 +35,14 @@ def _with_calendar(df: DataFrame) -> DataFrame:
     return conform_schema(df.select("time_id", *calendar_columns(F.col("ts"))), TIME_DIM_SCHEMA)
 
 
+def number_seconds(seconds: DataFrame, start: int = 0) -> DataFrame:
+    """Time-dimension rows for distinct seconds (ts), with ids from ``start`` in chronological order."""
+    # Counted per hour and numbered inside each hour: materialise the distinct
+    # seconds once (in the shared checkpoint folder) instead of twice.
+    counted = _hour_bucket(seconds).checkpoint()
+    return _with_calendar(ids_by_bucket_order(counted, "time_id", ["_d", "_h"], ["ts"], start=start))
+
+
 def time_dim(staged: DataFrame) -> DataFrame:
     """One row per distinct second of the cleaned trips, with calendar attributes.
 
@@ -42,11 +50,7 @@ def time_dim(staged: DataFrame) -> DataFrame:
     give each hour's first id and a row number inside the hour (at most 3,600
     rows) gives the rest, so no step sorts the whole dimension in one task.
     """
-    # Counted per hour and numbered inside each hour: materialise the distinct
-    # seconds once (in the shared checkpoint folder) instead of twice.
-    seconds = _hour_bucket(trip_seconds(staged)).checkpoint()
-    numbered = ids_by_bucket_order(seconds, "time_id", ["_d", "_h"], ["ts"])
-    return _with_calendar(numbered)
+    return number_seconds(trip_seconds(staged))
 
 
 def time_dim_seconds(dim: DataFrame) -> Column:
@@ -64,9 +68,7 @@ def time_dim_upsert(existing: DataFrame, staged: DataFrame) -> DataFrame:
     known = existing.select(time_dim_seconds(existing).alias("ts"))
     new = trip_seconds(staged).join(known, "ts", "left_anti")
     start = existing.agg(F.coalesce(F.max("time_id") + 1, F.lit(0)).cast("long")).first()[0]
-    numbered = ids_by_bucket_order(_hour_bucket(new).checkpoint(), "time_id", ["_d", "_h"], ["ts"],
-                                   start=start)
-    return conform_schema(existing, TIME_DIM_SCHEMA).unionByName(_with_calendar(numbered))
+    return conform_schema(existing, TIME_DIM_SCHEMA).unionByName(number_seconds(new, start))
 
 
 def location_dim(staged_zones: DataFrame) -> DataFrame:

@@ -43,7 +43,11 @@ def attach_time_ids(trips: DataFrame, time_dim: DataFrame) -> DataFrame:
 
 def fact_rows(trips: DataFrame, time_dim: DataFrame, location_dim: DataFrame) -> DataFrame:
     """Fact columns for cleaned trips that already carry ``trip_id``."""
-    with_time = attach_time_ids(trips, time_dim)
+    return fact_columns(attach_time_ids(trips, time_dim), location_dim)
+
+
+def fact_columns(with_time: DataFrame, location_dim: DataFrame) -> DataFrame:
+    """Fact columns for cleaned trips that carry ``trip_id`` and both time ids."""
     zones = known_keys(location_dim, "location_id")
     with_zones = lookup_key(with_time, "pu_location_id", zones, "pickup_location_id")
     with_zones = lookup_key(with_zones, "do_location_id", zones, "dropoff_location_id")

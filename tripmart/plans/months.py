@@ -1,7 +1,8 @@
 """One warehouse over many monthly trip files, extended or corrected a month at a time.
 
 Every load writes a folder of its own with the month's fact, the seconds the time
-dimension lacked and the zone list; its commit record makes it visible. The newest load
+dimension lacked (as rows and as blocks for looking ids up) and the zone list; its commit
+record makes it visible. The newest load
 of a month counts, so loading a month again replaces it and touches no other month.
 Seconds and ids are never taken back: trips keep their ids, and no second occurs twice.
 """
@@ -16,12 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.functions.money import cents, hundredths_to_decimal, rounded_ratio
-from tripmart.operators.lookups import bounded_broadcast
-from tripmart.plans.dimensions import location_dim, time_dim_upsert
-from tripmart.plans.facts import time_lookup, trips_fact
+from tripmart.operators.keys import ids_by_file_position
+from tripmart.operators.seconds import BLOCKS, attach_second_ids, attach_seconds, second_blocks
+from tripmart.plans.dimensions import location_dim, number_seconds, time_dim_seconds, trip_seconds
+from tripmart.plans.facts import fact_columns
 from tripmart.plans.staging import stage_trips, stage_zones
 from tripmart.schemas import LOCATION_DIM_SCHEMA, TIME_DIM_SCHEMA, TRIPS_FACT_SCHEMA
-from tripmart.sources.commits import commits, new_folder, read_folders, record_commit
+from tripmart.sources.commits import commits, new_folder, newest_by_parent, read_folders, record_commit
 from tripmart.sources.tables import write_table
 
 MONTHLY_FACT_SCHEMA = T.StructType([T.StructField("reporting_month", T.DateType()), *TRIPS_FACT_SCHEMA.fields])
@@ -33,17 +35,19 @@ class MonthlyWarehouse:
     time_dim: DataFrame
     location_dim: DataFrame
     trips_fact: DataFrame
+    time_blocks: DataFrame
 
 
 def read_months(spark: SparkSession, root: str) -> MonthlyWarehouse:
     """The warehouse under ``root`` as its committed loads leave it."""
-    folders = [c.folder for c in commits(spark, root)]
-    newest = {folder.split("/")[-2]: folder for folder in folders}
+    loads = commits(spark, root)
+    folders, newest = [c.folder for c in loads], newest_by_parent(loads)
     return MonthlyWarehouse(
         months=sorted(dt.date.fromisoformat(month) for month in newest),
         time_dim=read_folders(spark, [f"{f}/time_dim" for f in folders], TIME_DIM_SCHEMA),
         location_dim=read_folders(spark, [f"{f}/location_dim" for f in folders[-1:]], LOCATION_DIM_SCHEMA),
-        trips_fact=read_folders(spark, [f"{f}/trips_fact" for f in newest.values()], MONTHLY_FACT_SCHEMA))
+        trips_fact=read_folders(spark, [f"{f}/trips_fact" for f in newest.values()], MONTHLY_FACT_SCHEMA),
+        time_blocks=read_folders(spark, [f"{f}/time_blocks" for f in folders], BLOCKS))
 
 
 def load_month(spark: SparkSession, root: str, raw_trips: DataFrame, raw_zones: DataFrame,
@@ -60,23 +64,23 @@ def load_month(spark: SparkSession, root: str, raw_trips: DataFrame, raw_zones:
     loads = commits(spark, root)
     folder = new_folder(f"{root}/{period.start.isoformat()}")
     zones = write_table(location_dim(stage_zones(raw_zones)), f"{folder}/location_dim")
-    known = read_months(spark, root).time_dim
-    seconds = write_table(time_dim_upsert(known, staged).join(known.select("time_id"), "time_id", "left_anti"),
-                          f"{folder}/time_dim")
-    # Only the month's own seconds are looked up, so the lookup stays as small as one month.
-    own = known.unionByName(seconds).where(F.col("date").between(period.lower_bound.date(), period.upper_bound.date()))
-    fact = trips_fact(staged, own, zones, first_trip_id=sum(c.rows for c in loads))
+    known = read_months(spark, root).time_blocks
+    first_id = known.agg(F.coalesce(F.sum(F.bit_count("bits")), F.lit(0))).first()[0]
+    new = attach_second_ids(trip_seconds(staged), known, {"time_id": "ts"}).where("time_id IS NULL").select("ts")
+    seconds = write_table(number_seconds(new, first_id), f"{folder}/time_dim")
+    blocks = write_table(second_blocks(seconds.select(time_dim_seconds(seconds).alias("ts"), "time_id")), f"{folder}/time_blocks")
+    numbered = ids_by_file_position(staged, "trip_id", start=sum(c.rows for c in loads))
+    timed = attach_second_ids(numbered, known.unionByName(blocks),
+                              {"pickup_time_id": "pickup_datetime", "dropoff_time_id": "dropoff_datetime"})
+    fact = fact_columns(timed, zones)
     fact = write_table(fact.select(F.lit(period.start).alias("reporting_month"), "*"), f"{folder}/trips_fact")
     record_commit(spark, root, len(loads), folder, fact.count())
 
 
 def trips_of_all_months(warehouse: MonthlyWarehouse) -> DataFrame:
     """The fact of all months with its time ids resolved to pickup and dropoff times."""
-    times = bounded_broadcast(time_lookup(warehouse.time_dim))
-    out = warehouse.trips_fact
-    for end in ("pickup", "dropoff"):
-        out = out.join(times.select(F.col("time_id").alias(f"{end}_time_id"), F.col("_ts").alias(f"{end}_datetime")),
-                       f"{end}_time_id", "left")
+    out = attach_seconds(warehouse.trips_fact, warehouse.time_blocks,
+                         {"pickup_datetime": "pickup_time_id", "dropoff_datetime": "dropoff_time_id"})
     return out.select([f.name.replace("_time_id", "_datetime") for f in MONTHLY_FACT_SCHEMA.fields])
 
 

@@ -13,14 +13,19 @@ from tripmart.plans.staging import stage_trips
 from tripmart.schemas import RAW_TRIP_SCHEMA
 
 
+def added_trips(delivered: DataFrame, later: DataFrame, period: Period | None) -> DataFrame:
+    """The rows of ``later`` that repeat no row of ``delivered``, cleaned for the same month."""
+    layout = lambda raw: align_to_layout(raw, RAW_TRIP_SCHEMA, lower_names=False)
+    return stage_trips(rows_found_in(layout(later), layout(delivered), negate=True), period=period)[1]
+
+
 def restated_daily_revenue(published: DataFrame, delivered: DataFrame, later: DataFrame, period: Period | None) -> DataFrame:
     """Per pickup date: trips and revenue as published, what the later file adds, and both together.
 
     ``published`` are the cleaned trips of the raw file ``delivered``. Rows of ``later``
     that repeat a delivered row are ignored; the others are cleaned for the same month.
     """
-    layout = lambda raw: align_to_layout(raw, RAW_TRIP_SCHEMA, lower_names=False)
-    _, added = stage_trips(rows_found_in(layout(later), layout(delivered), negate=True), period=period)
+    added = added_trips(delivered, later, period)
     sides = [trips.select(F.to_date("pickup_datetime").alias("trip_date"), F.lit(late).alias("late"),
                           cents(F.col("total_amount")).alias("amount"))
              for trips, late in ((published, False), (added, True))]
