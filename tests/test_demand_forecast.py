@@ -37,3 +37,12 @@ def test_better_than_the_zone_means(spark, data_dir):
     for size in ("sf0.001", "sf0.01"):
         errors = jobs.zone_demand_forecast_errors(spark, f"{data_dir}/{size}").first()
         assert errors.forecast_error <= errors.zone_mean_error
+
+
+def test_the_session_time_zone_changes_nothing(spark):
+    zone, rows = spark.conf.get("spark.sql.session.timeZone"), []
+    for name in ("UTC", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", name)
+        rows.append(sorted(_forecast(spark, [(dt.datetime(2024, 3, 24, 23), 1), (dt.datetime(2024, 3, 25, 0), 1)]).collect()))
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    assert rows[0] == rows[1]

@@ -6,7 +6,7 @@ from decimal import Decimal as D
 import pytest
 
 from tests.helpers import HAND_ZONES, raw_trips, raw_zones, trip, ts
-from tripmart.plans import months, movements
+from tripmart.plans import analytics, months, movements
 from tripmart.plans.facts import store_by_pickup_date
 from tripmart.plans.restatement import restated_daily_revenue
 from tripmart.plans.warehouse import build_star
@@ -100,3 +100,13 @@ def test_months_extend_and_replace(spark, tmp_path):
         (1, 1): (4, D("38.00"), None, None, None, None), (1, 2): (2, D("91.00"), -2, D("53.00"), D("-50.00"), D("139.47")),
         (2, 1): (1, D("5.00"), None, None, None, None), (2, 2): (0, D("0.00"), -1, D("-5.00"), D("-100.00"), D("-100.00")),
         (265, 1): (0, D("0.00"), None, None, None, None), (265, 2): (1, D("7.00"), 1, D("7.00"), None, None)}
+
+
+def test_questions_on_some_dates_read_only_their_files(build, tmp_path):
+    by_date, day = store_by_pickup_date(build.star, str(tmp_path / "fact")), dt.date(2024, 1, 15)
+    one_day = build.star.on_dates(by_date, day, day)
+    plan = one_day.trips_fact._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(pickup_date" in plan
+    whole = [r for r in analytics.daily_revenue(build.star).collect() if r.trip_date == day]
+    part = analytics.daily_revenue(one_day).collect()
+    assert [tuple(r)[:4] for r in part] == [tuple(r)[:4] for r in whole]

@@ -14,8 +14,8 @@ ZONES = "location_id int, borough string, zone string, service_zone string"
 def test_ids_from_blocks_and_back(spark):
     """Two loads number seconds of the same minutes; gaps, block edges and NULLs included."""
     start = dt.datetime(2024, 3, 10, 1, 59, 0)
-    first = [(start + dt.timedelta(seconds=s), k) for k, s in enumerate([0, 1, 3, 62, 63, 64, 65, 127, 128, 4000])]
-    second = [(start + dt.timedelta(seconds=s), 10 + k) for k, s in enumerate([2, 61, 66, 5000])]
+    first = [(start + dt.timedelta(seconds=s), k) for k, s in enumerate([0, 1, 3, 62, 63, 64, 65, *range(127, 300), 4000])]
+    second = [(start + dt.timedelta(seconds=s), len(first) + k) for k, s in enumerate([2, 61, 66, 5000])]
     loads = [spark.createDataFrame(rows, "ts timestamp_ntz, time_id long") for rows in (first, second)]
     blocks = second_blocks(loads[0]).unionByName(second_blocks(loads[1]))
     asked = spark.createDataFrame([(t, None) for t, _ in first + second] + [(None, None), (start + dt.timedelta(seconds=5), None)],
@@ -26,7 +26,7 @@ def test_ids_from_blocks_and_back(spark):
     back = attach_seconds(found, blocks, {"again": "time_id"}).collect()
     spark.conf.set("spark.sql.session.timeZone", zone)
     assert {r.ts: r.time_id for r in back if r.time_id is not None} == dict(first + second)
-    assert all(r.again == (r.ts if r.time_id is not None else None) for r in back) and len(back) == 16
+    assert all(r.again == (r.ts if r.time_id is not None else None) for r in back) and len(back) == len(first) + 6
 
 
 def test_months_are_read_back_without_shuffling_trips(spark, tmp_path):

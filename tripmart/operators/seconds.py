@@ -43,7 +43,7 @@ def attach_second_ids(df: DataFrame, blocks: DataFrame, ids: dict[str, str]) ->
         joined = timed.join(lookup, F.expr("_at div 64 = _block"), "left")
         part = F.expr("get(filter(_parts, p -> (shiftright(p.bits, _place) & 1L) = 1L), 0)")
         df = joined.withColumn("_part", part).withColumn(
-            out, F.expr("_part.first_id + bit_count(_part.bits & (shiftleft(1L, _place) - 1L))")).select(*df.columns, out)
+            out, F.expr("_part.first_id + bit_count(_part.bits & ~shiftleft(-1L, _place))")).select(*df.columns, out)
     return df
 
 
@@ -53,8 +53,8 @@ def attach_seconds(df: DataFrame, blocks: DataFrame, times: dict[str, str]) -> D
     lookup = bounded_broadcast(spread.groupBy("_ids").agg(F.collect_list(F.struct("first_id", "block", "bits")).alias("_parts")))
     # Halve the block until the wanted bit is left, skipping the lower half where its bits are too few.
     place = F.expr("""aggregate(array(32, 16, 8, 4, 2, 1), struct(_part.bits AS bits, _rank AS rank, 0 AS place), (s, width) ->
-        if(s.rank >= bit_count(s.bits & (shiftleft(1L, width) - 1L)),
-           struct(shiftrightunsigned(s.bits, width) AS bits, s.rank - bit_count(s.bits & (shiftleft(1L, width) - 1L)) AS rank, s.place + width AS place),
+        if(s.rank >= bit_count(s.bits & ~shiftleft(-1L, width)),
+           struct(shiftrightunsigned(s.bits, width) AS bits, s.rank - bit_count(s.bits & ~shiftleft(-1L, width)) AS rank, s.place + width AS place),
            s)).place""")
     for out, time_id in times.items():
         joined = df.join(lookup, F.expr(f"`{time_id}` div 64 = _ids"), "left")

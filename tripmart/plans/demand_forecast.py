@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.operators.cleaning import ntz_literal
 from tripmart.operators.period import Period
 
 FORECAST_DAYS = 7
@@ -32,9 +33,9 @@ def zone_demand_forecast(staged: DataFrame, zones: DataFrame, period: Period) ->
     pickup = F.col("pickup_datetime")
     # Seven days hold every hour of the week once, so an hour's number stands for its like in all weeks.
     slot = F.pmod(F.datediff(F.to_date(pickup), F.lit(first.date())), F.lit(FORECAST_DAYS)) * 24 + F.hour(pickup)
-    counted = staged.where(pickup >= F.lit(period.start_instant)).groupBy(
+    counted = staged.where(pickup >= ntz_literal(period.start_instant)).groupBy(
         F.col("pu_location_id").alias("pickup_location_id"), slot.alias("slot")).agg(
-        F.count_if(pickup < F.lit(first)).alias("learned"), F.count_if(pickup >= F.lit(first)).alias("actual_trips"))
+        F.count_if(pickup < ntz_literal(first)).alias("learned"), F.count_if(pickup >= ntz_literal(first)).alias("actual_trips"))
 
     every = F.explode(F.sequence(F.lit(0), F.lit(FORECAST_DAYS * 24 - 1))).alias("slot")
     ids = zones.select(F.col("location_id").cast("int").alias("pickup_location_id")).dropna().distinct()

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import dataclasses
+import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart.operators.lookups import bounded_broadcast
 from tripmart.schemas import WAREHOUSE_SCHEMAS
@@ -33,6 +35,15 @@ class Star:
         df = df.select(*cols) if cols else df
         return bounded_broadcast(df, rows=(self.row_counts or {}).get(name))
 
+    def on_dates(self, fact_by_date: DataFrame, first: dt.date, last: dt.date) -> "Star":
+        """The star with only the trips picked up from ``first`` to ``last``, for any question.
+
+        ``fact_by_date`` is the fact as stored by pickup date; only those dates' files are read.
+        """
+        chosen = fact_by_date.where(F.col("pickup_date").between(F.lit(first), F.lit(last))).select(self.trips_fact.columns)
+        counts = {name: n for name, n in (self.row_counts or {}).items() if name != "trips_fact"}
+        return dataclasses.replace(self, trips_fact=chosen, row_counts=counts, root=None)
+
     def counted(self) -> "Star":
         """The same tables with their row counts recorded (cheap on written Parquet)."""
         return dataclasses.replace(self, row_counts={n: df.count() for n, df in self.tables().items()})
