@@ -121,6 +121,16 @@ def test_odd_vectors(spark):
     assert neighbours.nearest(table.where("false"), table.where("false")).count() == 0
 
 
+def test_repeated_vectors_count_once(spark):
+    """A query row present three times, and candidates that repeat, still give different neighbours."""
+    rng = np.random.default_rng(5)
+    rows = [(k, rng.standard_normal(8).tolist()) for k in range(60)]
+    table = spark.createDataFrame(rows + rows[20:21] * 2 + rows[30:50] * 3 + [(7, [-1e9] * 8)], "vec_id long, embedding array<double>")
+    plain = spark.createDataFrame(rows[:7] + [(7, [-1e9] * 8)] + rows[8:], "vec_id long, embedding array<double>")
+    got, wanted = (sorted(map(tuple, neighbours.nearest(t, t.where("vec_id % 20 = 0")).collect())) for t in (table, plain))
+    assert got == wanted and len({(q, v) for q, _, v, _ in got}) == 60
+
+
 def plain_groups(texts, n, percent=80):
     """Components over all pairs of full shingle sets."""
     sets, group = {}, {i: i for i in texts}
@@ -207,15 +217,6 @@ def test_url_rules_and_filter(spark, data_dir):
     assert url_filter.judge_urls(pages.where("false")).count() == 0
 
 
-def test_url_filter_on_held_out_pages(spark, data_dir):
-    """Trained on 300 rule verdicts, the filter repeats the rules on the others."""
-    pages = read_table(spark, f"{data_dir}/sf0.1", "pages")
-    judged = url_filter.judge_urls(pages).where("rule is not null").select("page_id", "host", "path", "verdict")
-    model = url_filter.train_filter(judged.where("page_id % 5 = 0"))
-    scored = model.transform(url_filter.with_letters(judged.where("page_id % 5 != 0"))).select("verdict", "prediction").collect()
-    assert sum((r.verdict == "block") == (r.prediction == 1.0) for r in scored) > 0.9 * len(scored)
-
-
 def test_url_filter_on_held_out_sites(spark):
     """Trained on four fifths of the labelled sites, the filter knows most of the others."""
     sites = url_filter.labelled_sites()

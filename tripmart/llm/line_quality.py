@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm.common import read_table
+from tripmart.llm.labelled_pages import labelled_pages
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -26,6 +27,9 @@ MIN_CONTENT_SHARE = 0.5
 TRAINING_DOCUMENTS = 2000
 TRAINING_RUNS = 6000
 RUN_LINES = 40
+# Pages labelled line by line weigh as much as this share of those runs. They alone show
+# the field how content and boilerplate follow each other in one text.
+PAGES_SHARE = 0.25
 
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\x0b\x0c\r"
@@ -107,21 +111,21 @@ class LineField:
         return labels[::-1]
 
     @classmethod
-    def fit(cls, runs: list[tuple[list[int], int]], rounds: int = 200, penalty: float = 1e-3) -> "LineField":
+    def fit(cls, runs: list[tuple[list[int], list[int]]], rounds: int = 200, penalty: float = 1e-3) -> "LineField":
         """Maximise the conditional likelihood of the runs' labels by gradient ascent.
 
-        ``runs`` holds (features of up to RUN_LINES lines, label of all of them).
+        ``runs`` holds (features, labels) of up to RUN_LINES neighbouring lines.
         Without both labels among them every line counts as content.
         """
-        if len({label for _, label in runs}) < 2:
+        if len({label for _, labels in runs for label in labels}) < 2:
             return cls()
         longest = max(len(lines) for lines, _ in runs)
-        bits = np.zeros((len(runs), longest), dtype=np.int64)
-        for k, (lines, _) in enumerate(runs):
-            bits[k, :len(lines)] = lines
+        bits, labelled = np.zeros((2, len(runs), longest), dtype=np.int64)
+        for k, (lines, labels) in enumerate(runs):
+            bits[k, :len(lines)], labelled[k, :len(lines)] = lines, labels
         there = bits > 0  # the first feature is always on
         x = (bits[:, :, None] >> np.arange(FEATURES) & 1).astype(float)
-        gold = np.eye(2)[[label for _, label in runs]][:, None, :] * there[:, :, None]
+        gold = np.eye(2)[labelled] * there[:, :, None]
         both = there[:, 1:] & there[:, :-1]
         gold_steps = np.einsum("nta,ntb->ab", gold[:, :-1] * both[:, :, None], gold[:, 1:])
         w, s, speed = np.zeros((FEATURES, 2)), np.zeros((2, 2)), [np.zeros((FEATURES, 2)), np.zeros((2, 2))]
@@ -145,11 +149,17 @@ class LineField:
         return cls(w, s)
 
 
+def page_runs() -> list[tuple[list[int], list[int]]]:
+    """Features and labels of the lines of every labelled page."""
+    return [(lines_of(text)[0], labels) for text, labels in labelled_pages()]
+
+
 def fit_line_field(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS,
                    runs: int = TRAINING_RUNS) -> LineField:
-    """Fit the field on a bounded sample of documents labelled good (1) or bad (0).
+    """Fit the field on a bounded sample of documents labelled good (1) or bad (0), and on labelled pages.
 
     The lines of a good document count as content, those of a bad one as boilerplate.
+    Without any labelled document the pages alone decide.
     """
     chosen = (labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", "quality")
               .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(documents))
@@ -166,7 +176,9 @@ def fit_line_field(docs: DataFrame, labels: DataFrame, documents: int = TRAINING
               .select("doc_id", "quality", "text")
               .mapInPandas(cut, "doc_id long, at long, lines array<int>, quality int")
               .orderBy(F.xxhash64("doc_id", "at"), "doc_id", "at", "quality", "lines").limit(runs))
-    return LineField.fit([(r["lines"], r["quality"]) for r in sample.collect()])
+    whole = [(r["lines"], [r["quality"]] * len(r["lines"])) for r in sample.collect()]
+    pages = page_runs()
+    return LineField.fit(whole + pages * max(1, round(PAGES_SHARE * len(whole) / len(pages))))
 
 
 def text_quality(text: Column | str, field: LineField) -> Column:

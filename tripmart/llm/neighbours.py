@@ -111,13 +111,19 @@ def usable(vectors: DataFrame) -> DataFrame:
             .where(finite & F.exists("embedding", lambda v: v != 0)))
 
 
+def one_per_id(vectors: DataFrame) -> DataFrame:
+    """The usable vectors, one for each vec_id: of several, the smallest component by component."""
+    return usable(vectors).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, share: float = CANDIDATE_SHARE,
             shard_rows: int = SHARD_ROWS, block_rows: int = QUERY_BLOCK_ROWS) -> DataFrame:
     """query_id, rank, vec_id and score of the ``k`` nearest rows of ``vectors`` for each query.
 
     Both inputs hold (vec_id, embedding). Unusable vectors (see :func:`usable`) take no
     part, and only vectors of the query's own length are compared. A query's own
-    row is left out; equal scores go to the smaller vec_id. Each block of queries
+    row is left out; equal scores go to the smaller vec_id. Repeated rows count once, as
+    query and as candidate (see :func:`one_per_id`). Each block of queries
     meets each shard once, so no task holds more than one of either.
     """
     shards, blocks = (max(1, -(-df.count() // size)) for df, size in ((vectors, shard_rows), (queries, block_rows)))
@@ -125,7 +131,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, share:
     def dealt(df: DataFrame, own: str, parts: int, other: str, others: int) -> DataFrame:
         """Each row in one part of its own side, repeated for every part of the other."""
         part = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(parts)).cast("int")
-        return usable(df).select("*", F.size("embedding").alias("dims"), part.alias(own),
+        return one_per_id(df).select("*", F.size("embedding").alias("dims"), part.alias(own),
                                  F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
 
     rows, asked = dealt(vectors, "shard", shards, "block", blocks), dealt(queries, "block", blocks, "shard", shards)
