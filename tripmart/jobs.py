@@ -21,7 +21,7 @@ from tripmart.operators.lookups import known_keys, lookup_key
 from tripmart.plans import analytics, checks, demand_forecast, months, movements, quality, typical_week
 from tripmart.plans import staging as stg
 from tripmart.plans.dimensions import trip_seconds
-from tripmart.plans.facts import attach_time_ids, store_by_pickup_date
+from tripmart.plans.facts import attach_time_ids, store_by_pickup_date, store_by_zone_and_time
 from tripmart.plans.fare_model import save_fare_model, score_trips, train_fare_model
 from tripmart.plans.incremental import append_trip_file
 from tripmart.plans.restatement import added_trips
@@ -333,6 +333,12 @@ def trips_fact_by_pickup_date(spark: SparkSession, source_dir: str) -> DataFrame
     return store_by_pickup_date(build.star, f"{build.root}/trips_by_pickup_date")
 
 
+def trips_fact_by_zone_and_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact ordered by pickup zone and time alike, read back."""
+    build = warehouse(spark, source_dir)
+    return store_by_zone_and_time(build.star, new_run_dir(spark, "trips-by-zone-and-time"))
+
+
 def restated_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """How the later delivery changes each day's published trips and revenue."""
     build = warehouse(spark, source_dir)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.calendar import seconds_between, truncate_to_second
+from tripmart.operators.clustering import with_curve_position
 from tripmart.operators.columns import conform_schema
 from tripmart.operators.keys import ids_by_file_position
 from tripmart.operators.lookups import bounded_broadcast, known_keys, lookup_key
@@ -13,6 +14,10 @@ from tripmart.plans.dimensions import time_dim_seconds
 from tripmart.plans.star import Star
 from tripmart.schemas import TRIPS_FACT_SCHEMA
 from tripmart.sources.commits import latest_version, write_next_version
+from tripmart.sources.tables import write_table
+
+# Trips in a file of the fact ordered by zone and time; a filter skips whole files.
+CLUSTERED_FILE_ROWS = 1_000_000
 
 
 def time_lookup(time_dim: DataFrame) -> DataFrame:
@@ -81,3 +86,16 @@ def store_by_pickup_date(star: Star, table: str) -> DataFrame:
     dealt = dated.repartitionByRange("pickup_date", "pickup_time_id", "trip_id")
     write_next_version(dealt, table, ["pickup_date"])
     return latest_version(star.trips_fact.sparkSession, table, dated.schema)
+
+
+def store_by_zone_and_time(star: Star, path: str, rows_per_file: int = CLUSTERED_FILE_ROWS) -> DataFrame:
+    """Store the fact as a new table at ``path``, ordered by pickup zone and time alike, and return it read back.
+
+    Each file covers a few zones over a part of the time, so a filter on ``pickup_location_id``,
+    on ``pickup_time_id`` or on both skips most files by their smallest and largest values.
+    """
+    fact = star.trips_fact
+    placed = with_curve_position(fact, ["pickup_location_id", "pickup_time_id"], "_place")
+    files = max(1, -(-fact.count() // rows_per_file))
+    dealt = placed.repartitionByRange(files, "_place", "trip_id").sortWithinPartitions("_place", "trip_id")
+    return write_table(dealt.drop("_place"), path)
