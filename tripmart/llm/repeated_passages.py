@@ -205,10 +205,39 @@ def single_windows(s: Stretch, batch: pd.DataFrame) -> dict[str, np.ndarray]:
     return {"name": s.names(s.starts[wanted], s.window), "row": s.row[wanted], "start": place[wanted].astype(np.int32)}
 
 
-def repeated_names(rows: DataFrame, name: str) -> DataFrame:
-    """The identifiers that occur twice or more, for a join that finishes all others."""
-    counted = rows.groupBy(name).agg(F.count("*").alias("n")).where("n > 1").select(name)
-    return broadcast_within(stored(counted, "repeated-names"), NAME_BYTES)
+def beside_equals(batches: Iterator[pd.DataFrame], name: str) -> Iterator[pd.DataFrame]:
+    """Of one sorted partition, the rows with a neighbour of the same ``name``, and the two outermost rows."""
+    held, same_before, outermost = None, False, True
+    for batch in batches:
+        rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        if rows.empty:
+            continue
+        names = rows[name].to_numpy()
+        same = names[1:] == names[:-1]
+        found = rows.assign(repeated=np.append(same_before, same) | np.append(same, False), outermost=False)
+        found.loc[found.index[0], "outermost"] = outermost
+        same_before, outermost = found["repeated"].iloc[-1], outermost and len(rows) == 1
+        held, found = rows[-1:], found[:-1]  # the last row's next neighbour is still to come
+        yield found[found["repeated"] | found["outermost"]]
+    if held is not None:
+        yield held.assign(repeated=same_before, outermost=True)
+
+
+def repeated_rows(rows: DataFrame, name: str) -> DataFrame:
+    """The stored ``rows`` whose identifier ``name`` occurs twice or more.
+
+    They are sorted by all their columns over all partitions, so a frequent identifier is
+    spread over several. One that crosses a border shows in the outermost rows, of which
+    every partition has two.
+    """
+    columns = [name, *(c for c in rows.columns if c != name)]
+    schema = ", ".join(f"{c} {t}" for c, t in rows.select(*columns).dtypes) + ", repeated boolean, outermost boolean"
+    ordered = rows.select(*columns).repartitionByRange(*columns).sortWithinPartitions(*columns)
+    found = stored(ordered.mapInPandas(lambda batches: beside_equals(batches, name), schema), "repeated-rows")
+    borders = found.where("outermost")
+    crossing = borders.groupBy(name).agg(F.count("*").alias("n")).where("n > 1").select(name)
+    more = borders.where("not repeated").join(F.broadcast(crossing), name, "left_semi")
+    return found.where("repeated").unionByName(more).select(*columns)
 
 
 def with_marks(texts: DataFrame, marks: DataFrame, value: Column, value_bytes: int) -> DataFrame:
@@ -237,22 +266,20 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     """(doc_id, start, windows): runs of window starts whose string occurs more than once."""
     whole_chunks, texts = repeated_chunks(texts)
     anchors = stored(scan(texts, placed_anchor_grams, "gram long, doc_id long, at int"), "anchors")
-    anchors = anchors.join(repeated_names(anchors, "gram"), "gram", "left_semi")
-    marked = with_marks(texts, anchors, F.col("at"), 4)
+    marked = with_marks(texts, repeated_rows(anchors, "gram"), F.col("at"), 4)
     blocks = stored(scan(marked, window_blocks, "core long, cover long, doc_id long, start int, windows int"), "window-blocks")
 
     # One block stands for all that cover the same bytes.
     covers = stored(blocks.groupBy("core", "cover").agg(
         F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "windows")).alias("one")), "covers")
-    whole = broadcast_within(stored(covers.where("n > 1").select("cover"), "repeated-covers"), NAME_BYTES)
-    decided = blocks.join(whole, "cover", "left_semi").select("doc_id", "start", "windows")
+    decided = repeated_rows(blocks.drop("core"), "cover").select("doc_id", "start", "windows")
     undecided = covers.groupBy("core").agg(F.count("*").alias("covers"), F.min("n").alias("least")).where(
         "covers > 1 and least = 1").select("core")
     open_blocks = covers.join(broadcast_within(stored(undecided, "undecided-cores"), NAME_BYTES), "core", "left_semi").select("one.*")
     marked = with_marks(texts, open_blocks, F.col("start").cast("long") * (2 * BLOCK) + F.col("windows"), 8)
     singles = stored(scan(marked, single_windows, "name long, doc_id long, start int"), "single-windows")
-    found = singles.join(repeated_names(singles, "name"), "name", "left_semi")
-    return whole_chunks.unionByName(decided).unionByName(found.select("doc_id", "start", F.lit(1).alias("windows")))
+    found = repeated_rows(singles, "name").select("doc_id", "start", F.lit(1).alias("windows"))
+    return whole_chunks.unionByName(decided).unionByName(found)
 
 
 def span_edges(runs: np.ndarray, window: int) -> np.ndarray:
