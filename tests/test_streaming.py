@@ -153,3 +153,14 @@ def test_trips_sent_again_are_kept_once(spark, tmp_path, monkeypatch):
     catch_up()
     catch_up()
     assert distinct.distinct_trips(spark, store).count() == 4 + len(LATE) + 2
+
+
+def test_source_file_names_the_delivery(spark, tmp_path):
+    """The folder of a delivery in part files, else the file; taken from the path without a pattern search in every row."""
+    _land(spark, FIRST, f"{tmp_path}/march.parquet")
+    _land(spark, LATE, f"{tmp_path}/plain")
+    paths = [str(next((tmp_path / name).glob("*.parquet"))) for name in ("march.parquet", "plain")]
+    read = ingest.read_aligned(spark, paths)
+    assert {r.source_file: r["count"] for r in read.groupBy("source_file").count().collect()} == {
+        "march.parquet": len(FIRST), paths[1].rsplit("/", 1)[1]: len(LATE)}
+    assert "regexp" not in read._jdf.queryExecution().optimizedPlan().toString()
