@@ -164,3 +164,14 @@ def test_source_file_names_the_delivery(spark, tmp_path):
     assert {r.source_file: r["count"] for r in read.groupBy("source_file").count().collect()} == {
         "march.parquet": len(FIRST), paths[1].rsplit("/", 1)[1]: len(LATE)}
     assert "regexp" not in read._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_trips_that_arrive_once_are_not_shuffled(spark, tmp_path):
+    """Only rows sent twice are grouped as a whole; the others are told apart by their digests."""
+    landed = raw_trips(spark, [*FIRST, *LATE])
+    landed = landed.toDF(*[c.lower() for c in landed.columns])
+    first = distinct.new_trips(landed, spark.createDataFrame([], distinct.STORE_SCHEMA))
+    assert first.count() == len(FIRST) + len(LATE) - 1
+    once = first._jdf.queryExecution().optimizedPlan().children().head().toString()
+    assert "LeftAnti" in once and "Aggregate" not in once
+    assert distinct.new_trips(landed, first).count() == 0

@@ -12,6 +12,8 @@ from tripmart.operators.lookups import bounded_broadcast
 
 # Distinct row hashes of the smaller side are broadcast up to this many.
 MAX_BROADCAST_HASHES = 20_000_000
+# The columns of a row's digest.
+DIGEST = ["digest_high", "digest_low"]
 
 
 def duplicate_groups(df: DataFrame, count_col: str = "copies") -> DataFrame:
@@ -48,14 +50,14 @@ def _row_hash(df: DataFrame) -> F.Column:
     return F.xxhash64(*[_hashable(df, c) for c in df.columns if c != "_h"])
 
 
-def row_digest(df: DataFrame) -> F.Column:
-    """A 128-bit digest of a whole row, to recognise it later without its columns.
+def row_digest(df: DataFrame) -> dict[str, F.Column]:
+    """A 128-bit digest of a whole row as two whole numbers, to recognise it later without its columns.
 
-    Rows equal by value, NULLs included, have equal digests. NULL fields are left out of the
-    digested text, where every value carries its column's name.
+    Rows equal by value, NULLs included, have equal digests. Spark's hash passes over NULLs,
+    so which columns are NULL is hashed as well.
     """
-    values = F.struct(*[_hashable(df, c).cast("string").alias(c) for c in df.columns])
-    return F.unhex(F.md5(F.to_json(values)))
+    values = [_hashable(df, c) for c in df.columns] + [F.col(f"`{c}`").isNull() for c in df.columns]
+    return {name: F.xxhash64(F.lit(name), *values) for name in DIGEST}
 
 
 def rows_found_in(probe: DataFrame, reference: DataFrame, negate: bool = False) -> DataFrame:

@@ -8,24 +8,31 @@ after which a repeat would slip through.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tripmart.operators.duplicates import row_digest
+from tripmart.operators.duplicates import DIGEST, row_digest
 from tripmart.operators.lookups import bounded_broadcast
 from tripmart.schemas import CANONICAL_TRIP_SCHEMA
 from tripmart.sources.commits import read_versions, write_version
 from tripmart.streaming.ingest import landed_files, read_aligned
 
-STORE_SCHEMA = T.StructType([*CANONICAL_TRIP_SCHEMA.fields, T.StructField("digest", T.BinaryType())])
+STORE_SCHEMA = T.StructType([*CANONICAL_TRIP_SCHEMA.fields, *[T.StructField(name, T.LongType()) for name in DIGEST]])
 
 
 def new_trips(landed: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct rows of ``landed`` that ``stored`` lacks, with their digests."""
-    landed = landed.withColumn("digest", row_digest(landed)).dropDuplicates(["digest"])
-    arriving = landed.select("digest").checkpoint()
-    known = stored.select("digest").join(bounded_broadcast(arriving), "digest", "left_semi")
-    return landed.join(known, "digest", "left_anti")
+    """The distinct rows of ``landed`` that ``stored`` lacks, with their digests.
+
+    Digests alone are shuffled to find the rows that are stored already or arrive more than
+    once. All others, usually nearly all, go from the landed files straight to the result.
+    """
+    landed = landed.withColumns(row_digest(landed))
+    arriving = landed.groupBy(*DIGEST).agg((F.count("*") > 1).alias("repeated")).checkpoint()
+    known = stored.select(*DIGEST).join(bounded_broadcast(arriving.select(*DIGEST)), DIGEST, "left_semi").checkpoint()
+    new = landed.join(bounded_broadcast(known), DIGEST, "left_anti")
+    repeated = bounded_broadcast(arriving.where("repeated").select(*DIGEST))
+    return new.join(repeated, DIGEST, "left_anti").unionByName(new.join(repeated, DIGEST, "left_semi").distinct())
 
 
 def keep_distinct_trips(spark: SparkSession, landing_dir: str, store: str, checkpoint: str,
@@ -48,4 +55,4 @@ def keep_distinct_trips(spark: SparkSession, landing_dir: str, store: str, check
 
 
 def distinct_trips(spark: SparkSession, store: str) -> DataFrame:
-    return read_versions(spark, store, STORE_SCHEMA).drop("digest")
+    return read_versions(spark, store, STORE_SCHEMA).drop(*DIGEST)
