@@ -5,8 +5,9 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from tripmart.functions.calendar import part_of_day, truncate_to_second, whole_minutes
+from tripmart.functions.calendar import part_of_day, seconds_between, truncate_to_second, weekday_name, whole_minutes
 from tripmart.functions.money import cents, currency_text, rounded_ratio
+from tripmart.operators.seconds import epoch_second
 
 
 def test_rounded_ratio_halves_away_from_zero(spark):
@@ -85,3 +86,14 @@ def test_wall_clock_conversions_ignore_daylight_saving(spark):
 def test_nan_amount_has_no_cents(spark):
     df = spark.createDataFrame([(float("nan"),), (1.25,), (None,)], "a double")
     assert [r[0] for r in df.select(cents(df["a"])).collect()] == [None, 125, None]
+
+
+def test_durations_and_weekdays_need_no_calendar_parts(spark):
+    """One subtraction and one lookup a row: parts and text patterns take several times as long."""
+    times = spark.createDataFrame([(dt.datetime(1969, 12, 31, 23, 59, 58, 500_000), dt.datetime(2024, 3, 10, 2, 30))],
+                                  "a timestamp_ntz, b timestamp_ntz")
+    out = times.select(epoch_second(F.col("a")).alias("at"), seconds_between(F.col("b"), F.col("a")).alias("back"),
+                       weekday_name(F.col("b")).alias("day"))
+    assert tuple(out.first()) == (-2, -1710037801, "Sunday")
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert "make_timestamp" not in plan and "date_format" not in plan

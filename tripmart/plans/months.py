@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 
 from tripmart.functions.money import cents, hundredths_to_decimal, rounded_ratio
 from tripmart.operators.keys import ids_by_file_position
-from tripmart.operators.seconds import BLOCKS, attach_second_ids, attach_seconds, second_blocks
-from tripmart.plans.dimensions import location_dim, number_seconds, time_dim_seconds, trip_seconds
+from tripmart.operators.seconds import BLOCKS, attach_second_ids, attach_seconds, blocks_of
+from tripmart.plans.dimensions import location_dim, number_seconds, time_dim_epoch_seconds, trip_seconds
 from tripmart.plans.facts import fact_columns
 from tripmart.plans.staging import stage_trips, stage_zones
 from tripmart.schemas import LOCATION_DIM_SCHEMA, TIME_DIM_SCHEMA, TRIPS_FACT_SCHEMA
@@ -68,7 +68,7 @@ def load_month(spark: SparkSession, root: str, raw_trips: DataFrame, raw_zones:
     first_id = known.agg(F.coalesce(F.sum(F.bit_count("bits")), F.lit(0))).first()[0]
     new = attach_second_ids(trip_seconds(staged), known, {"time_id": "ts"}).where("time_id IS NULL").select("ts")
     seconds = write_table(number_seconds(new, first_id), f"{folder}/time_dim")
-    blocks = write_table(second_blocks(seconds.select(time_dim_seconds(seconds).alias("ts"), "time_id")), f"{folder}/time_blocks")
+    blocks = write_table(blocks_of(seconds.select(time_dim_epoch_seconds().alias("at"), "time_id")), f"{folder}/time_blocks")
     numbered = ids_by_file_position(staged, "trip_id", start=sum(c.rows for c in loads))
     timed = attach_second_ids(numbered, known.unionByName(blocks),
                               {"pickup_time_id": "pickup_datetime", "dropoff_time_id": "dropoff_datetime"})
