@@ -56,3 +56,9 @@ def test_questions_stay_in_the_jvm(build, query):
 def test_time_attributes_joined_by_broadcast(build):
     text = plan_text(analytics.daily_revenue(build.star))
     assert "BroadcastHashJoin" in text
+
+
+def test_trips_find_their_time_ids_by_whole_numbers(build):
+    """Seconds are compared as numbers; no time is put together from calendar parts for each trip."""
+    from tripmart.plans.facts import trips_fact
+    assert "make_timestamp" not in plan_text(trips_fact(build.staged_trips, build.star.time_dim, build.star.location_dim))
