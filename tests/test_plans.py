@@ -6,6 +6,7 @@ import io
 
 import pytest
 
+from tests.helpers import HAND_ZONES, raw_trips, raw_zones, trip
 from tripmart import jobs
 from tripmart.operators.period import Period
 from tripmart.plans import analytics
@@ -62,3 +63,14 @@ def test_trips_find_their_time_ids_by_whole_numbers(build):
     """Seconds are compared as numbers; no time is put together from calendar parts for each trip."""
     from tripmart.plans.facts import trips_fact
     assert "make_timestamp" not in plan_text(trips_fact(build.staged_trips, build.star.time_dim, build.star.location_dim))
+
+
+def test_typical_week_builds_no_star(spark, tmp_path, monkeypatch):
+    """The zone list is all it needs beside the trip files."""
+    for name, month in zip([*jobs.MONTH_FILES, jobs.LATE_TRIPS], ("03", "04", "05", "03")):
+        day = "04" if name == jobs.LATE_TRIPS else "03"
+        raw_trips(spark, [trip(f"2025-{month}-{day} 08:00:00", f"2025-{month}-{day} 08:10:00", 10.0)]).write.parquet(f"{tmp_path}/{name}")
+    raw_zones(spark, HAND_ZONES).write.parquet(f"{tmp_path}/{jobs.ZONES}")
+    monkeypatch.delattr(jobs, "build_star")
+    week = jobs.typical_week_by_zone(spark, str(tmp_path)).collect()
+    assert sum(r.total_trips for r in week) == 4 and {r.pickup_location_id for r in week} == {1}
