@@ -22,6 +22,7 @@ ANY_CASE = re.IGNORECASE | re.ASCII
 KEY_LABEL = r"[A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
 # What follows the first marker of a private key: header lines, then runs of base64 that are long,
 # padded or fill a line, then the end marker, if there is one. Prose that names the markers is no key.
+# A text that ends with the first marker was cut off in the key.
 # Line breaks may be written as \n, as in JSON.
 LINE_BREAK = r"(?:\r?\n|\r|(?:\\r)?\\n)"
 KEY_HEADERS = rf"(?:{LINE_BREAK}[ \t>]*(?:Proc-Type|DEK-Info|Version|Comment|Hash|Charset|MessageID):[^\r\n\\]*)+{LINE_BREAK}?"
@@ -33,7 +34,7 @@ RULES: dict[str, tuple[re.Pattern, int, int]] = {
                           r"([A-Za-z0-9+/_.=-]+)", ANY_CASE), 2, 6),
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 20),
     "hex": (re.compile(r"[0-9a-f]{24,}"), 0, 24),
-    "pem": (re.compile(rf"-----BEGIN {KEY_LABEL}(?:{KEY_HEADERS})?{KEY_LINES}(?:{KEY_FILL}-----END {KEY_LABEL})?"), 0, 1),
+    "pem": (re.compile(rf"-----BEGIN {KEY_LABEL}(?:{KEY_HEADERS})?(?:{KEY_LINES}(?:{KEY_FILL}-----END {KEY_LABEL})?|\s*\Z)"), 0, 1),
     "login": (re.compile(r"[a-z][a-z0-9+.-]{1,20}://[^\s:/@]*:[^\s/@]+@", ANY_CASE), 0, 1),
 }
 BASE_KINDS = ("assign", "access", "hex")
